@@ -18,7 +18,9 @@ on ``src`` and a vertex table hash-partitioned on ``page``. Each step is then
     + heavy edges JOIN broadcast(ranks of the few heavy sources)        -- no shuffle
     -> partial sum per dst -> shuffle on dst -> final sum               -- the one shuffle
     -> vertices LEFT JOIN sums (both partitioned by page)               -- no shuffle
-    -> checkpoint (lineage cut; partitioning kept)
+
+so a step after the first is a single stage between two shuffles. The
+state is checkpointed every few steps to cut the lineage.
 
 Partial aggregation absorbs hub pages that receive a large share of all
 links. A source whose out-degree reaches the heavy threshold would make its
@@ -38,7 +40,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corank.session import materialize
+from corank.session import keep, materialize
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -47,6 +49,9 @@ MAX_HEAVY_SOURCES = 100_000
 # Sources below this out-degree are never split off.
 MIN_HEAVY_DEGREE = 100_000
 
+# Steps run as one plan between two checkpoints of the rank state.
+CHECKPOINT_EVERY = 5
+
 EMPTY_LINKS = F.array().cast("array<string>")
 
 
@@ -162,6 +167,7 @@ class LinkGraph:
     ``vertices``: ``*keys, page, base`` - every declared page and link target
     with its constant term, hash-partitioned on the vertex key.
     ``light_edges``: ``*keys, src, dst, out_degree`` hash-partitioned on the source key.
+    Both are persisted, so their partitioning is known to every later plan.
     ``heavy_edges`` / ``heavy_sources``: the edges and keys of sources whose
     out-degree reached the heavy threshold, or ``None`` when there are none.
     """
@@ -190,34 +196,39 @@ def build_link_graph(
     max_heavy_sources: int = MAX_HEAVY_SOURCES,
     min_heavy_degree: int = MIN_HEAVY_DEGREE,
 ) -> LinkGraph:
-    """Materialise the vertex and edge tables of a graph.
+    """Prepare the vertex and edge tables of a graph for repeated steps.
 
     ``pages``: ``*keys, page`` - the pages of the state (declared pages).
     ``edges``: ``*keys, src, dst`` - one row per link occurrence.
     ``base``: the constant term, a number or a frame ``*keys, base``.
+
+    The tables are persisted with their hash partitioning, so every step
+    joins them without shuffling them again.
     """
     spark = edges.sparkSession
     k = list(keys)
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     src_key = [*k, "src"]
 
-    degrees = materialize(edges.groupBy(*src_key).agg(F.count(F.lit(1)).alias("out_degree")))
+    degrees = keep(
+        edges.groupBy(*src_key).agg(F.count(F.lit(1)).alias("out_degree")).repartition(p, *src_key)
+    )
     stats = degrees.agg(F.sum("out_degree").alias("e"), F.max("out_degree").alias("m")).first()
     edge_count = int(stats["e"] or 0)
     threshold = heavy_threshold(edge_count, max_heavy_sources, min_heavy_degree)
 
     edges_by_src = edges.select(*src_key, "dst")
+    light_degrees = degrees
     heavy_edges = heavy_sources = None
     if stats["m"] is not None and stats["m"] >= threshold:
         # At most edge_count / threshold <= max_heavy_sources rows: a proven bound.
-        heavy_sources = materialize(degrees.where(F.col("out_degree") >= threshold))
+        heavy_sources = keep(degrees.where(F.col("out_degree") >= threshold))
         hot = F.broadcast(heavy_sources)
-        heavy_edges = materialize(edges_by_src.join(hot, src_key))
+        heavy_edges = keep(edges_by_src.join(hot, src_key))
         edges_by_src = edges_by_src.join(hot.select(*src_key), src_key, "left_anti")
+        light_degrees = degrees.where(F.col("out_degree") < threshold)
 
-    light_edges = materialize(
-        edges_by_src.repartition(p, *src_key).join(degrees.repartition(p, *src_key), src_key)
-    )
+    light_edges = keep(edges_by_src.repartition(p, *src_key).join(light_degrees, src_key))
 
     vertex_pages = (
         pages.select(*k, "page")
@@ -228,7 +239,7 @@ def build_link_graph(
         vertex_pages = vertex_pages.join(base.select(*k, "base"), k)
     else:
         vertex_pages = vertex_pages.withColumn("base", F.lit(float(base)))
-    vertices = materialize(vertex_pages.repartition(p, *k, "page"))
+    vertices = keep(vertex_pages.repartition(p, *k, "page"))
     return LinkGraph(
         tuple(k), vertices, light_edges, heavy_edges, heavy_sources, p, edge_count, threshold
     )
@@ -238,7 +249,9 @@ def _credit(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
     """``*keys, dst, credit`` for every edge whose source has a rank."""
     k = list(graph.keys)
     src_ranks = ranks.select(*k, F.col("page").alias("src"), "rank")
-    credit = src_ranks.join(graph.light_edges, [*k, "src"]).select(
+    # Hash the rank side (one row per page) and stream the larger edge side
+    # through it, so the edges are not sorted again at every step.
+    credit = graph.light_edges.join(src_ranks.hint("shuffle_hash"), [*k, "src"]).select(
         *k, "dst", (F.col("rank") / F.col("out_degree")).alias("credit")
     )
     if graph.heavy_edges is not None:
@@ -258,7 +271,7 @@ def rank_step(graph: LinkGraph, ranks: DataFrame, damping: float = DAMPING) -> D
     sums = _credit(graph, ranks).groupBy(*k, F.col("dst").alias("page")).agg(
         F.sum("credit").alias("credit_sum")
     )
-    joined = graph.vertices.join(sums, [*k, "page"], "left")
+    joined = graph.vertices.join(sums.hint("shuffle_hash"), [*k, "page"], "left")
     return joined.select(
         *k,
         "page",
@@ -283,14 +296,20 @@ def iterate_ranks(
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
     on_step: Callable[[int, DataFrame], None] | None = None,
+    checkpoint_every: int = CHECKPOINT_EVERY,
 ) -> DataFrame:
-    """Apply ``iterations`` steps to ``ranks``; each step's state is checkpointed.
+    """Apply ``iterations`` steps to ``ranks``.
 
-    ``on_step(step, ranks)`` is called with every new materialised state, for
-    snapshots or history. Zero iterations return ``ranks`` unchanged.
+    Up to ``checkpoint_every`` steps run as one plan (one shuffle each); the
+    state is then checkpointed, which cuts the lineage so that a lost
+    executor costs at most that many steps and the plan never grows with
+    the iteration count. ``on_step(step, ranks)`` is called with every
+    state, each then checkpointed. Zero iterations return ``ranks`` unchanged.
     """
     for step in range(1, iterations + 1):
-        ranks = materialize(rank_step(graph, ranks, damping))
+        ranks = rank_step(graph, ranks, damping)
+        if on_step is not None or step % checkpoint_every == 0 or step == iterations:
+            ranks = materialize(ranks)
         if on_step is not None:
             on_step(step, ranks)
     return ranks

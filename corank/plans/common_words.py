@@ -27,9 +27,15 @@ from corank.operators.words import (
     word_frequencies,
 )
 from corank.functions.numbers import long_text
-from corank.sources.corpus import corpus_lines
+from corank.session import broadcast_if_small
+from corank.sources.corpus import corpus_lines, distinct_lines
 from corank.sources.sinks import write_lines
-from corank.sources.stopwords import WordList, fixed_word_list, load_stopword_list
+from corank.sources.stopwords import (
+    WordList,
+    fixed_word_list,
+    load_stopword_list,
+    stopword_entries,
+)
 from corank.sources.tables import read_table
 
 DEFAULT_STOPWORD_LIST = "sw4"
@@ -185,3 +191,112 @@ def common_words_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """``common_count``, ``word``: common words of the shared documents split by ``doc_id`` parity."""
     stop = fixed_word_list(spark, DOCUMENT_STOPWORDS)
     return document_common_words(read_table(spark, base_dir, "documents"), stop)
+
+
+# --- Many comparisons in one run ------------------------------------------------------------
+
+
+def _counts_by_corpus(lines: DataFrame) -> DataFrame:
+    """``corpus``, ``word``, ``n``: occurrences of every token per corpus (no stopwords removed)."""
+    return tokenize(lines).groupBy("corpus", F.col("token").alias("word")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def requests_with_reason(requests: DataFrame, stopword_lines: DataFrame) -> DataFrame:
+    """Every request with ``reason``: null when it can run, else why it is rejected."""
+    lists = stopword_lines.select(F.col("list_name").alias("_list")).distinct()
+    joined = requests.join(lists, requests["stopword_list"] == lists["_list"], "left")
+    reason = F.when(
+        F.col("stopword_list").isNotNull() & F.col("_list").isNull(), F.lit("unknown_stopword_list")
+    )
+    return joined.select(*requests.columns, reason.alias("reason"))
+
+
+def rejected_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``request_id``, ``reason``: requests that cannot be answered."""
+    checked = requests_with_reason(
+        read_table(spark, base_dir, "compare_requests"), read_table(spark, base_dir, "stopword_lines")
+    )
+    return checked.where(F.col("reason").isNotNull()).select("request_id", "reason")
+
+
+def answer_requests(requests: DataFrame, lines: DataFrame, stopword_lines: DataFrame) -> DataFrame:
+    """``request_id``, ``word``, ``common_count`` for every runnable request.
+
+    Token counts per (corpus, word) are computed once for all requested
+    corpora. Each request picks its two sides by corpus name; the request
+    table is broadcast when its checked size allows, so a corpus holding a
+    large share of all rows never lands in one join task. Each side's
+    stopwords are removed by an anti join on (list, word) before the two
+    sides meet on (request_id, word).
+    """
+    checked = requests_with_reason(requests, stopword_lines)
+    runnable = checked.where(F.col("reason").isNull()).select(
+        "request_id", "left_corpus", "right_corpus", "stopword_list"
+    )
+    n_requests = runnable.count()
+    if n_requests == 0:
+        return requests.sparkSession.createDataFrame(
+            [], "request_id bigint, word string, common_count bigint"
+        )
+    names = runnable.select(F.col("left_corpus").alias("corpus")).unionByName(
+        runnable.select(F.col("right_corpus").alias("corpus"))
+    ).distinct()
+    wanted = lines.join(broadcast_if_small(names, 2 * n_requests), "corpus", "left_semi")
+    counts = _counts_by_corpus(distinct_lines(wanted.select("line_id", "corpus", "text")))
+    req = broadcast_if_small(runnable, n_requests)
+
+    entries = stopword_entries(stopword_lines)
+    n_entries = entries.count()
+    stop = broadcast_if_small(
+        entries.select(F.col("list_name").alias("_list"), F.col("word").alias("_word")), n_entries
+    )
+
+    def side(corpus_col: str, count_name: str) -> DataFrame:
+        picked = counts.join(req, counts["corpus"] == req[corpus_col]).select(
+            "request_id", "stopword_list", "word", F.col("n").alias(count_name)
+        )
+        kept = picked.join(
+            stop,
+            (picked["stopword_list"] == stop["_list"]) & (picked["word"] == stop["_word"]),
+            "left_anti",
+        )
+        return kept.select("request_id", "word", count_name)
+
+    both = side("left_corpus", "c1").join(side("right_corpus", "c2"), ["request_id", "word"])
+    return both.select("request_id", "word", F.least("c1", "c2").alias("common_count"))
+
+
+def common_words_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``request_id``, ``word``, ``common_count``: every comparison asked for in ``compare_requests``."""
+    return answer_requests(
+        read_table(spark, base_dir, "compare_requests"),
+        read_table(spark, base_dir, "corpus_lines"),
+        read_table(spark, base_dir, "stopword_lines"),
+    )
+
+
+def all_pairs(counts: DataFrame) -> DataFrame:
+    """``left_corpus``, ``right_corpus``, ``word``, ``common_count`` for every pair of corpora.
+
+    ``counts`` holds one row per (corpus, word). A self-join on word pairs
+    the corpora that share it; a word has at most one row per corpus on
+    each side, so every joined row is an output row.
+    """
+    left = counts.select(F.col("corpus").alias("left_corpus"), "word", F.col("n").alias("c1"))
+    right = counts.select(F.col("corpus").alias("right_corpus"), "word", F.col("n").alias("c2"))
+    joined = left.join(right, "word").where(F.col("left_corpus") < F.col("right_corpus"))
+    return joined.select(
+        "left_corpus", "right_corpus", "word", F.least("c1", "c2").alias("common_count")
+    )
+
+
+def common_words_all_pairs(
+    spark: SparkSession, base_dir: str, stopword_list: str | None = DEFAULT_STOPWORD_LIST
+) -> DataFrame:
+    """Common-word counts for every unordered pair of distinct corpora."""
+    stop = stopwords_for(spark, base_dir, stopword_list)
+    toks = remove_stopwords(tokenize(corpus_lines(spark, base_dir)), stop)
+    counts = toks.groupBy("corpus", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    return all_pairs(counts)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from corank.functions.numbers import double_text
 from corank.operators import graph as g
 from corank.operators.ordering import number_rows, top_k
-from corank.session import materialize
+from corank.session import keep, materialize
 from corank.sources.adjacency import (
     adjacency_table,
     classify_adjacency_lines,
@@ -52,8 +52,8 @@ class ParsedGraph:
 
 
 def parse_graph(lines: DataFrame) -> ParsedGraph:
-    """Parse raw adjacency lines once; the classified lines are materialised and reused."""
-    classified = materialize(classify_adjacency_lines(lines))
+    """Parse raw adjacency lines once; the classified lines are persisted and reused."""
+    classified = keep(classify_adjacency_lines(lines))
     decls = declarations(classified)
     pages = decls.select("page").distinct()
     edges = link_occurrences(decls).select("src", "dst")

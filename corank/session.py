@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,14 +47,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return a frame reading it.
 
-    The result keeps the partitioning and ordering of ``df``'s plan, so a
-    later join on the same keys needs no new shuffle, and it survives the
-    loss of the executors that computed it.
+    The result no longer depends on ``df``'s lineage, so it survives the
+    loss of the executors that computed it and later plans stay small.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a reused, short-lineage input (memory, spilling to disk).
+
+    Unlike a checkpoint, the cached plan keeps its partitioning, so joins on
+    the same keys need no new shuffle; lost blocks are recomputed from the
+    (short) lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast of ``df`` only when its known row count is within ``limit``.
 
