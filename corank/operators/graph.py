@@ -52,7 +52,9 @@ MIN_HEAVY_DEGREE = 100_000
 # Steps run as one plan between two checkpoints of the rank state.
 CHECKPOINT_EVERY = 5
 
-EMPTY_LINKS = F.array().cast("array<string>")
+def empty_links():
+    """An empty array of page ids."""
+    return F.array().cast("array<string>")
 
 
 def teleport_share(damping: float = DAMPING) -> float:
@@ -125,7 +127,7 @@ def reattach_links(links: DataFrame, sums: DataFrame, keys: Sequence[str] = ())
         *k,
         "page",
         F.coalesce("credit_sum", F.lit(0.0)).alias("credit_sum"),
-        F.coalesce("links", EMPTY_LINKS).alias("links"),
+        F.coalesce("links", empty_links()).alias("links"),
     )
 
 

@@ -146,7 +146,7 @@ def run_pagerank_job(
 def attach_links(ranks: DataFrame, links: DataFrame) -> DataFrame:
     """``page``, ``rank``, ``links``: the ranks with each page's links, empty for link targets."""
     return ranks.join(links, "page", "left").select(
-        "page", "rank", F.coalesce("links", g.EMPTY_LINKS).alias("links")
+        "page", "rank", F.coalesce("links", g.empty_links()).alias("links")
     )
 
 
