@@ -184,6 +184,13 @@ class LinkGraph:
     heavy_threshold: int
 
 
+def release(graph: LinkGraph) -> None:
+    """Drop the graph's cached tables once no plan needs them any more."""
+    for table in (graph.vertices, graph.light_edges, graph.heavy_edges, graph.heavy_sources):
+        if table is not None:
+            table.unpersist()
+
+
 def heavy_threshold(edge_count: int, max_heavy_sources: int, min_heavy_degree: int) -> int:
     """The out-degree from which a source is heavy; at most ``max_heavy_sources`` can reach it."""
     return max(min_heavy_degree, math.ceil(edge_count / max(1, max_heavy_sources)), 1)

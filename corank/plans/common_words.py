@@ -27,7 +27,7 @@ from corank.operators.words import (
     word_frequencies,
 )
 from corank.functions.numbers import long_text
-from corank.session import broadcast_if_small
+from corank.session import broadcast_if_small, spread
 from corank.sources.corpus import corpus_lines, distinct_lines
 from corank.sources.sinks import write_lines
 from corank.sources.stopwords import (
@@ -190,7 +190,8 @@ def document_common_words(documents: DataFrame, stopwords: WordList | None) -> D
 def common_words_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """``common_count``, ``word``: common words of the shared documents split by ``doc_id`` parity."""
     stop = fixed_word_list(spark, DOCUMENT_STOPWORDS)
-    return document_common_words(read_table(spark, base_dir, "documents"), stop)
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return document_common_words(spread(documents), stop)
 
 
 # --- Many comparisons in one run ------------------------------------------------------------

@@ -94,10 +94,14 @@ def fixed_iteration_ranks(
         return _empty_ranks(spark)
     graph = g.build_link_graph(pages, edges, g.rank_base(n, damping), **graph_options)
     ranks = g.start_ranks(graph, pages)
-    if on_step is not None:
+    if on_step is not None or iterations == 0:
         ranks = materialize(ranks)
-        on_step(0, ranks)
-    return g.iterate_ranks(graph, ranks, iterations, damping, on_step)
+        if on_step is not None:
+            on_step(0, ranks)
+    ranks = g.iterate_ranks(graph, ranks, iterations, damping, on_step)
+    # The final state is checkpointed, so the graph's cached tables can go.
+    g.release(graph)
+    return ranks
 
 
 def pagerank_ranks(parsed: ParsedGraph, iterations: int = g.ITERATIONS, **options) -> DataFrame:

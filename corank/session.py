@@ -64,6 +64,20 @@ def keep(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame read as fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by one task; tokenizing
+    it there would leave the other cores idle. When the scan already has
+    enough partitions (as any large input does) the frame is unchanged and
+    no shuffle is added.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast of ``df`` only when its known row count is within ``limit``.
 
