@@ -67,6 +67,18 @@ def corpus_tokens(
     return remove_stopwords(tokenize(corpus_lines(spark, base_dir, corpora)), stop)
 
 
+def rank_common_words(
+    lines: DataFrame, left: str, right: str, stopwords: WordList | None
+) -> DataFrame:
+    """``common_count``, ``word``: the ranked common words of two corpora of ``lines``.
+
+    ``lines`` has ``corpus`` and ``text`` columns (already one row per line).
+    """
+    toks = remove_stopwords(tokenize(lines, keep=("corpus",)), stopwords)
+    counts = common_words(word_frequencies(toks, left, right))
+    return counts.select("common_count", "word").orderBy(*ranking_order())
+
+
 def frequencies(
     spark: SparkSession,
     base_dir: str,

@@ -104,6 +104,32 @@ def fixed_iteration_ranks(
     return ranks
 
 
+def continue_ranks(
+    state: DataFrame,
+    n_pages: int,
+    iterations: int,
+    damping: float = g.DAMPING,
+    **graph_options,
+) -> DataFrame:
+    """``page``, ``rank`` after ``iterations`` more steps from a state ``page, rank, links``.
+
+    N cannot be recovered from a state that already holds link targets, so
+    it is given. Pages keep the links of their state row.
+    """
+    spark = state.sparkSession
+    if n_pages <= 0:
+        return _empty_ranks(spark)
+    pages = state.select("page")
+    edges = state.select(F.col("page").alias("src"), F.explode("links").alias("dst"))
+    graph = g.build_link_graph(pages, edges, g.rank_base(n_pages, damping), **graph_options)
+    start = state.select("page", "rank").repartition(graph.partitions, "page")
+    ranks = g.iterate_ranks(graph, start, iterations, damping)
+    if iterations == 0:
+        ranks = materialize(ranks)
+    g.release(graph)
+    return ranks
+
+
 def pagerank_ranks(parsed: ParsedGraph, iterations: int = g.ITERATIONS, **options) -> DataFrame:
     """``page``, ``rank`` of the parsed graph after ``iterations`` steps."""
     return fixed_iteration_ranks(parsed.pages, parsed.edges, iterations, **options)

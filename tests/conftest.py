@@ -53,6 +53,11 @@ def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    return str(data_root / "odd")
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="corank-test-")
