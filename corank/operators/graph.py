@@ -333,24 +333,70 @@ def max_relative_change(graph: LinkGraph, new: DataFrame, old: DataFrame) -> flo
     return float(value or 0.0)
 
 
+def base_ranks(graph: LinkGraph) -> DataFrame:
+    """Every vertex at its constant term: a start from which the fixed point is close.
+
+    Each rank of the fixed point lies between its constant term and about
+    ``1 / (1 - damping)`` times it for typical pages, so the relative error
+    of this start is bounded, unlike a start at 1.
+    """
+    k = list(graph.keys)
+    return graph.vertices.select(*k, "page", F.col("base").alias("rank"))
+
+
+def extrapolate(graph: LinkGraph, r0: DataFrame, r1: DataFrame, r2: DataFrame, damping: float) -> DataFrame:
+    """Aitken's delta-squared estimate of the fixed point from three successive states.
+
+    Exact when the remaining error decays geometrically, as it does once one
+    mode of the update dominates. A page keeps its latest rank when the
+    estimate is undefined, falls below the constant term, or moves it by
+    more than the contraction allows (``d / (1 - d)`` times the last change).
+    """
+    k = list(graph.keys)
+    joined = (
+        r2.join(r1.withColumnRenamed("rank", "_r1"), [*k, "page"], "left")
+        .join(r0.withColumnRenamed("rank", "_r0"), [*k, "page"], "left")
+        .join(graph.vertices.select(*k, "page", "base"), [*k, "page"])
+    )
+    last = F.col("rank") - F.col("_r1")
+    curve = last - (F.col("_r1") - F.col("_r0"))
+    step = F.try_divide(last * last, curve)
+    guess = F.col("rank") - step
+    usable = (
+        step.isNotNull()
+        & (F.abs(step) <= F.lit(damping / (1 - damping)) * F.abs(last))
+        & (guess >= F.col("base"))
+    )
+    return joined.select(*k, "page", F.when(usable, guess).otherwise(F.col("rank")).alias("rank"))
+
+
 def converge_ranks(
     graph: LinkGraph,
     ranks: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-10,
-    check_every: int = 5,
-    max_iterations: int = 2000,
+    tolerance: float = 1e-8,
+    check_every: int = 10,
+    max_iterations: int = 5000,
+    accelerate: bool = True,
 ) -> tuple[DataFrame, int]:
-    """Iterate until the largest relative change of a check falls below ``tolerance``.
+    """Iterate until one step changes no rank by more than ``tolerance`` relative.
 
     Returns the ranks and the number of steps taken. The update is a
-    contraction with factor ``damping``, so it has exactly one fixed point.
+    contraction with factor ``damping``, so it has exactly one fixed point
+    whatever the start; after a step whose relative change is below
+    ``tolerance`` the remaining error is at most about ``d / (1 - d)`` times
+    that. With ``accelerate``, every ``check_every`` steps the last three
+    states are extrapolated (``extrapolate``); the test for convergence
+    always uses a plain step, so the result does not depend on it.
     """
     steps = 0
     while steps < max_iterations:
-        previous = ranks
-        ranks = iterate_ranks(graph, ranks, check_every, damping)
-        steps += check_every
-        if max_relative_change(graph, ranks, previous) < tolerance:
-            break
+        ranks = iterate_ranks(graph, ranks, max(1, check_every - 2), damping, checkpoint_every=check_every)
+        r0 = ranks
+        r1 = materialize(rank_step(graph, r0, damping))
+        r2 = materialize(rank_step(graph, r1, damping))
+        steps += max(1, check_every - 2) + 2
+        if max_relative_change(graph, r2, r1) < tolerance:
+            return r2, steps
+        ranks = materialize(extrapolate(graph, r0, r1, r2, damping)) if accelerate else r2
     return ranks, steps

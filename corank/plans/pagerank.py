@@ -326,14 +326,15 @@ def pagerank_convergence_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     return trace
 
 
-def pagerank_converged(spark: SparkSession, base_dir: str, tolerance: float = 1e-9) -> DataFrame:
+def pagerank_converged(spark: SparkSession, base_dir: str, tolerance: float = 1e-8) -> DataFrame:
     """``page``, ``rank``: the fixed point of the rank update for every vertex."""
     parsed = load_graph(spark, base_dir)
     n = parsed.pages.count()
     if n == 0:
         return _empty_ranks(spark)
     graph = g.build_link_graph(parsed.pages, parsed.edges, g.rank_base(n))
-    ranks, _ = g.converge_ranks(graph, g.start_ranks(graph, parsed.pages), tolerance=tolerance)
+    ranks, _ = g.converge_ranks(graph, g.base_ranks(graph), tolerance=tolerance)
+    g.release(graph)
     return ranks
 
 

@@ -192,7 +192,9 @@ def test_converged_ranks_solve_the_linear_system(spark):
     parsed = parse_graph(lines_frame(spark, lines))
     n = parsed.pages.count()
     graph = g.build_link_graph(parsed.pages, parsed.edges, g.rank_base(n))
-    ranks, _ = g.converge_ranks(graph, g.start_ranks(graph, parsed.pages), tolerance=1e-12)
+    ranks, _ = g.converge_ranks(graph, g.start_ranks(graph, parsed.pages), tolerance=1e-10)
+    from_base, _ = g.converge_ranks(graph, g.base_ranks(graph))
+    other = {r.page: r.rank for r in from_base.collect()}
     got = {r.page: r.rank for r in ranks.collect()}
     pages = sorted(got)
     index = {p: i for i, p in enumerate(pages)}
@@ -206,6 +208,7 @@ def test_converged_ranks_solve_the_linear_system(spark):
             m[index[q], index[p]] += 1 / len(out)
     exact = np.linalg.solve(np.eye(len(pages)) - 0.85 * m, np.full(len(pages), 0.15 / n))
     assert all(close(got[p], exact[index[p]], 1e-6) for p in pages)
+    assert all(close(other[p], exact[index[p]], 1e-6) for p in pages)
 
 
 def test_plan_does_not_grow_with_iterations(spark):
