@@ -47,3 +47,24 @@ def test_pagerank_from_adjacency_file_keeps_line_order(spark, scratch):
     run_pagerank_job(spark, lines, f"{scratch}/out")
     text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{scratch}/out/part-*")))
     assert [ln.split("\t")[1] for ln in text.splitlines()][0] == "C"
+
+
+def test_file_jobs_from_the_command_line(spark, scratch):
+    from corank.__main__ import main
+
+    write_text(f"{scratch}/a.txt", ["x x y", "für z"])
+    write_text(f"{scratch}/b.txt", ["x y y", "z"])
+    write_text(f"{scratch}/sw.txt", ["z"])
+    main(["common-words", f"{scratch}/a.txt", f"{scratch}/b.txt", f"{scratch}/c1", f"{scratch}/c2", "--stopwords", f"{scratch}/sw.txt"])
+    ranking = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{scratch}/c2/part-*")))
+    assert ranking.splitlines() == ["1\tx", "1\ty"]
+    counts = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{scratch}/c1/part-*")))
+    assert sorted(counts.splitlines()) == ["x\t1", "y\t1"]
+
+    write_text(f"{scratch}/g.tsv", ["A\tB", "B\tA", "C"])
+    main(["pagerank", f"{scratch}/g.tsv", f"{scratch}/r", "--states", f"{scratch}/s", "--iterations", "2"])
+    lines = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{scratch}/r/part-*"))).splitlines()
+    assert [ln.split("\t")[1] for ln in lines] == ["A", "B", "C"]
+    assert len(glob.glob(f"{scratch}/s/step=*")) == 3
+    with pytest.raises(Exception):
+        main(["pagerank", f"{scratch}/g.tsv", f"{scratch}/r"])
