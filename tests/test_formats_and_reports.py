@@ -17,6 +17,7 @@ from tests.conftest import duck_rows, reference_sql, same_rows
 
 
 def test_word_count_line_rules(spark):
+    # Made-up count lines for the test, most of them deliberately malformed.
     cases = {
         1: ("w\t+5", 5), 2: ("w\t05", 5), 3: ("w\t 7", None), 4: ("w\t3.0", None),
         5: ("w\t12x", None), 6: ("w\t9223372036854775808", None), 7: ("w\t\t5", None),
@@ -26,8 +27,10 @@ def test_word_count_line_rules(spark):
     df = spark.createDataFrame([(k, v[0]) for k, v in cases.items()], "line_id long, line string")
     got = {r.line_id: (r["count"], r.reason) for r in classify_word_count_lines(df).collect()}
     for k, (_, count) in cases.items():
-        assert got[k][0] == (count if got[k][1] is None else got[k][0])
-        assert (got[k][1] is None) == (count is not None), k
+        parsed, reason = got[k]
+        assert (reason is None) == (count is not None), k
+        if reason is None:
+            assert parsed == count, k
     assert got[6][1] == "count_out_of_range" and got[9][1] == "empty_word" and got[10][1] == "no_tab"
 
 

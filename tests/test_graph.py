@@ -84,6 +84,7 @@ def test_golden_graphs(spark, lines, steps, expected):
 
 
 def test_blank_spaced_and_repeated_declarations(spark):
+    # Made-up lines for the test, including deliberately blank and null ones.
     parsed = parse_graph(lines_frame(spark, ["A\tB", "", "A C", "\t", "B\t", None]))
     adjacency = {r.page: r.links for r in parsed.adjacency().collect()}
     assert adjacency == {"A": ["B", "C"], "B": []}
@@ -92,6 +93,7 @@ def test_blank_spaced_and_repeated_declarations(spark):
 
 
 def test_leading_whitespace_is_quarantined_not_guessed(spark):
+    # Made-up, deliberately malformed lines for the test.
     parsed = parse_graph(lines_frame(spark, ["\tB\tC", " X Y", "A\tB"]))
     assert [r.page for r in parsed.adjacency().collect()] == ["A"]
     assert sorted(r.reason for r in parsed.quarantine().collect()) == ["leading_whitespace"] * 2
@@ -108,6 +110,7 @@ def test_empty_graph_gives_no_rows(spark):
 
 
 def test_rank_state_line_round_trip(spark):
+    # Made-up state lines for the test; the last two are deliberately invalid.
     lines = spark.createDataFrame([(1, "D\t0.0375\t"), (2, "A\t1.2E-4\tB\tB"), (3, ""), (4, "Z\tnope")],
                                   "line_id long, line string")
     rows = sorted((r.page, r.rank, r.links) for r in parse_rank_state(lines).collect())
@@ -246,6 +249,7 @@ def test_number_rows_gives_a_total_order(spark):
 
 
 def test_pagerank_job_writes_state_quarantine_and_ranking(spark, scratch):
+    # G2 plus a deliberately malformed line, made up for the test.
     lines = lines_frame(spark, G2 + ["\tbad"])
     run_pagerank_job(spark, lines, f"{scratch}/ranking", f"{scratch}/quarantine", f"{scratch}/states", iterations=3)
     text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{scratch}/ranking/part-*")))

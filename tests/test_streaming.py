@@ -111,6 +111,7 @@ ADJ_SCHEMA = "line_id long, file_path string, line string, fetched_at timestamp"
 
 
 def test_adjacency_upkeep_merges_in_line_order_whatever_the_arrival(spark, scratch):
+    # Made-up lines for the test; line 9 is deliberately malformed.
     rows = [
         [(5, "f", "A\tC", T0), (1, "f", "B\tA", T0)],
         [(2, "f", "A\tB\tB", T0), (9, "f", "\tbad", T0), (1, "f", "B\tA", T0)],
