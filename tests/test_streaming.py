@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from corank.operators.words import remove_stopwords, tokenize, word_counts
 from corank.sources.adjacency import adjacency_from_lines
