@@ -132,3 +132,26 @@ def test_adjacency_upkeep_merges_in_line_order_whatever_the_arrival(spark, scrat
     assert [r.reason for r in upkeep.quarantined(spark).collect()] == ["leading_whitespace"]
     ranks = {r.page for r in upkeep.current_ranks(spark).collect()}
     assert ranks == {"A", "B", "C"}
+
+
+def test_adjacency_upkeep_resumes_after_a_stop(spark, scratch):
+    # Made-up lines for the test; line 4 repeats line 1 in a later arrival.
+    first = [[(1, "f", "A\tB", T0), (3, "f", "B\tA\tC", T0)], [(2, "f", "A\tC", T0)]]
+    later = [[(4, "f", "A\tB", T0), (1, "f", "A\tB", T0), (5, "f", "C\tA", T0)]]
+    source = f"{scratch}/in"
+    for k, batch in enumerate(first):
+        spark.createDataFrame(batch, ADJ_SCHEMA).coalesce(1).write.parquet(f"{source}/arrival={k}")
+
+    def stream():
+        return (
+            spark.readStream.schema(ADJ_SCHEMA).option("maxFilesPerTrigger", 1)
+            .option("recursiveFileLookup", "true").parquet(source).dropDuplicates(["line_id"])
+        )
+
+    upkeep = AdjacencyUpkeep(f"{scratch}/tables")
+    run_adjacency_upkeep(stream(), upkeep, f"{scratch}/ck")
+    assert {r.page: r.links for r in upkeep.page_table(spark).collect()} == {"A": ["B", "C"], "B": ["A", "C"]}
+    spark.createDataFrame(later[0], ADJ_SCHEMA).coalesce(1).write.parquet(f"{source}/arrival=9")
+    run_adjacency_upkeep(stream(), upkeep, f"{scratch}/ck")
+    table = {r.page: (r.links, r.n_links) for r in upkeep.page_table(spark).collect()}
+    assert table == {"A": (["B", "C", "B"], 3), "B": (["A", "C"], 2), "C": (["A"], 1)}
