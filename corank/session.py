@@ -72,8 +72,13 @@ def spread(df: DataFrame) -> DataFrame:
     enough partitions (as any large input does) the frame is unchanged and
     no shuffle is added.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access leave the layout to Spark.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
 
