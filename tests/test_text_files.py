@@ -68,3 +68,27 @@ def test_file_jobs_from_the_command_line(spark, scratch):
     assert len(glob.glob(f"{scratch}/s/step=*")) == 3
     with pytest.raises(Exception):
         main(["pagerank", f"{scratch}/g.tsv", f"{scratch}/r"])
+
+
+def test_state_and_ranking_lines_read_back(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from corank.plans import pagerank as pr
+    from corank.sources.rank_state import parse_rank_state
+
+    state = {r.page: (r.rank, r.links) for r in pr.pagerank_fixed_iterations(spark, small_dir).collect()}
+    lines = pr.rank_state_lines(spark, small_dir).select(
+        F.monotonically_increasing_id().alias("line_id"), "line"
+    )
+    back = {r.page: (r.rank, r.links) for r in parse_rank_state(lines).collect()}
+    assert back == state
+
+    ranking = pr.page_ranking_lines(spark, small_dir).orderBy("position").collect()
+    assert [r.position for r in ranking] == list(range(1, len(state) + 1))
+    keys = []
+    for r in ranking:
+        rank_text, page = r.line.split("\t", 1)
+        assert page == r.page
+        assert float(rank_text) == pytest.approx(state[page][0], rel=1e-9)
+        keys.append((-float(rank_text), page))
+    assert keys == sorted(keys)
