@@ -182,11 +182,13 @@ class LinkGraph:
     partitions: int
     edge_count: int
     heavy_threshold: int
+    degrees: DataFrame | None = None
 
 
 def release(graph: LinkGraph) -> None:
     """Drop the graph's cached tables once no plan needs them any more."""
-    for table in (graph.vertices, graph.light_edges, graph.heavy_edges, graph.heavy_sources):
+    tables = (graph.vertices, graph.light_edges, graph.heavy_edges, graph.heavy_sources, graph.degrees)
+    for table in tables:
         if table is not None:
             table.unpersist()
 
@@ -250,7 +252,7 @@ def build_link_graph(
         vertex_pages = vertex_pages.withColumn("base", F.lit(float(base)))
     vertices = keep(vertex_pages.repartition(p, *k, "page"))
     return LinkGraph(
-        tuple(k), vertices, light_edges, heavy_edges, heavy_sources, p, edge_count, threshold
+        tuple(k), vertices, light_edges, heavy_edges, heavy_sources, p, edge_count, threshold, degrees
     )
 
 

@@ -50,6 +50,10 @@ class ParsedGraph:
     def quarantine(self) -> DataFrame:
         return quarantine(self.classified)
 
+    def release(self) -> None:
+        """Drop the cached parsed lines (results already materialised do not need them)."""
+        self.classified.unpersist()
+
 
 def parse_graph(lines: DataFrame) -> ParsedGraph:
     """Parse raw adjacency lines once; the classified lines are persisted and reused."""
@@ -137,7 +141,9 @@ def pagerank_ranks(parsed: ParsedGraph, iterations: int = g.ITERATIONS, **option
 
 def pagerank_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """``rank``, ``page``: every page after ten steps, highest rank first, then by page."""
-    ranks = pagerank_ranks(load_graph(spark, base_dir))
+    parsed = load_graph(spark, base_dir)
+    ranks = pagerank_ranks(parsed)
+    parsed.release()
     return ranks.select("rank", "page").orderBy(*rank_order())
 
 

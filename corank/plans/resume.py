@@ -91,9 +91,11 @@ def resume_runs(runs: DataFrame, snapshots: DataFrame, damping: float = g.DAMPIN
             graph.edge_count,
             graph.heavy_threshold,
         )
+        # The per-step view shares the graph's cached tables; only the graph releases them.
         ranks = materialize(g.rank_step(step_graph, ranks.join(active, "run_id", "left_semi"), damping))
         done = ok.where(F.col("remaining") == step).select("run_id")
         results.append(ranks.join(done, "run_id", "left_semi"))
+    g.release(graph)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
