@@ -347,29 +347,32 @@ def base_ranks(graph: LinkGraph) -> DataFrame:
 
 
 def extrapolate(graph: LinkGraph, r0: DataFrame, r1: DataFrame, r2: DataFrame, damping: float) -> DataFrame:
-    """Aitken's delta-squared estimate of the fixed point from three successive states.
+    """Jump ahead along the last change, by the observed rate of convergence.
 
-    Exact when the remaining error decays geometrically, as it does once one
-    mode of the update dominates. A page keeps its latest rank when the
-    estimate is undefined, falls below the constant term, or moves it by
-    more than the contraction allows (``d / (1 - d)`` times the last change).
+    With successive changes shrinking by a factor ``lam`` (measured as the
+    ratio of their l1 norms, which the update bounds by ``damping``), the
+    remaining error is about ``lam / (1 - lam)`` times the last change. The
+    estimate never goes below a page's constant term. When no usable rate
+    is seen, the latest state is returned unchanged.
     """
     k = list(graph.keys)
     joined = (
-        r2.join(r1.withColumnRenamed("rank", "_r1"), [*k, "page"], "left")
-        .join(r0.withColumnRenamed("rank", "_r0"), [*k, "page"], "left")
+        r2.join(r1.withColumnRenamed("rank", "_r1"), [*k, "page"])
+        .join(r0.withColumnRenamed("rank", "_r0"), [*k, "page"])
         .join(graph.vertices.select(*k, "page", "base"), [*k, "page"])
     )
-    last = F.col("rank") - F.col("_r1")
-    curve = last - (F.col("_r1") - F.col("_r0"))
-    step = F.try_divide(last * last, curve)
-    guess = F.col("rank") - step
-    usable = (
-        step.isNotNull()
-        & (F.abs(step) <= F.lit(damping / (1 - damping)) * F.abs(last))
-        & (guess >= F.col("base"))
-    )
-    return joined.select(*k, "page", F.when(usable, guess).otherwise(F.col("rank")).alias("rank"))
+    norms = joined.agg(
+        F.sum(F.abs(F.col("rank") - F.col("_r1"))).alias("last"),
+        F.sum(F.abs(F.col("_r1") - F.col("_r0"))).alias("before"),
+    ).first()
+    if not norms["before"]:
+        return r2
+    lam = norms["last"] / norms["before"]
+    if not 0 < lam <= damping:
+        return r2
+    jump = lam / (1 - lam)
+    guess = F.col("rank") + F.lit(jump) * (F.col("rank") - F.col("_r1"))
+    return materialize(joined.select(*k, "page", F.greatest(guess, F.col("base")).alias("rank")))
 
 
 def converge_ranks(
@@ -377,7 +380,7 @@ def converge_ranks(
     ranks: DataFrame,
     damping: float = DAMPING,
     tolerance: float = 1e-8,
-    check_every: int = 10,
+    check_every: int = 5,
     max_iterations: int = 5000,
     accelerate: bool = True,
 ) -> tuple[DataFrame, int]:
@@ -385,11 +388,10 @@ def converge_ranks(
 
     Returns the ranks and the number of steps taken. The update is a
     contraction with factor ``damping``, so it has exactly one fixed point
-    whatever the start; after a step whose relative change is below
-    ``tolerance`` the remaining error is at most about ``d / (1 - d)`` times
-    that. With ``accelerate``, every ``check_every`` steps the last three
-    states are extrapolated (``extrapolate``); the test for convergence
-    always uses a plain step, so the result does not depend on it.
+    whatever the start. With ``accelerate``, every ``check_every`` steps the
+    state jumps ahead by the observed rate of convergence (``extrapolate``);
+    the test for convergence always uses a plain step, so the result does
+    not depend on the jumps, only the number of steps does.
     """
     steps = 0
     while steps < max_iterations:
@@ -400,5 +402,5 @@ def converge_ranks(
         steps += max(1, check_every - 2) + 2
         if max_relative_change(graph, r2, r1) < tolerance:
             return r2, steps
-        ranks = materialize(extrapolate(graph, r0, r1, r2, damping)) if accelerate else r2
+        ranks = extrapolate(graph, r0, r1, r2, damping) if accelerate else r2
     return ranks, steps
