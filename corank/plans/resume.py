@@ -110,9 +110,14 @@ def pagerank_resume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def step_runs_once(runs: DataFrame, snapshots: DataFrame, damping: float = g.DAMPING) -> DataFrame:
-    """``run_id``, ``step``, ``page``, ``rank``, ``links``: one step from each unfinished run's state."""
+    """``run_id``, ``step``, ``page``, ``rank``, ``links``: one step from each unfinished run's state.
+
+    Runs whose state cannot be used (see ``rejected_runs``) give no rows, as
+    when resuming them.
+    """
     states = last_complete_states(runs, snapshots)
-    unfinished = runs.where(F.col("completed_steps") < F.col("iterations")).select(
+    usable = run_checks(runs, states).where(F.col("reason").isNull())
+    unfinished = usable.where(F.col("completed_steps") < F.col("iterations")).select(
         "run_id", "n_pages", "completed_steps"
     )
     state = states.join(unfinished, "run_id")

@@ -7,7 +7,10 @@ valid AS (SELECT * FROM p WHERE rank IS NOT NULL),
 st AS (
   SELECT v.run_id, v.line_id, v.page, v.rank, v.links FROM valid v
   JOIN rank_runs r ON v.run_id = r.run_id AND v.step = r.completed_steps),
-runs AS (SELECT run_id, n_pages, completed_steps FROM rank_runs WHERE completed_steps < iterations),
+bad AS (SELECT run_id FROM st GROUP BY run_id HAVING count(*) > count(DISTINCT page)),
+runs AS (
+  SELECT run_id, n_pages, completed_steps FROM rank_runs
+  WHERE completed_steps < iterations AND run_id NOT IN (SELECT run_id FROM bad)),
 s2 AS (SELECT st.* FROM st JOIN runs USING (run_id)),
 fan AS (SELECT run_id, page AS src, rank / len(links) AS credit, unnest(links) AS target FROM s2),
 sums AS (SELECT run_id, target AS page, sum(credit) AS credit_sum FROM fan GROUP BY run_id, target),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from corank.operators.words import tokenize
@@ -105,3 +107,28 @@ def test_tokenize_positions_are_dense(spark, small_dir):
     toks = tokenize(read_table(spark, small_dir, "corpus_lines").select("line_id", "corpus", "text").distinct())
     gaps = toks.groupBy("line_id").agg(F.max("position").alias("m"), F.count(F.lit(1)).alias("n"))
     assert gaps.where(F.col("m") != F.col("n")).count() == 0
+
+
+def test_runs_with_a_page_on_two_lines_are_rejected(spark):
+    runs = spark.createDataFrame(
+        [(1, 2, 3, 1, None), (2, 2, 3, 1, None), (3, 2, 3, 1, None)],
+        "run_id long, n_pages long, iterations int, completed_steps int, stopped_at timestamp",
+    )
+    # Made-up snapshot lines for the test: run 2 names A twice, run 3 has only an invalid line.
+    snaps = spark.createDataFrame(
+        [
+            (1, 1, 1, "A\t0.5\tB"), (2, 1, 1, "B\t0.5\tA"), (3, 1, 2, "A\t0.1"),
+            (4, 2, 1, "A\t0.5\tB"), (5, 2, 1, "A\t0.4\tB"),
+            (6, 3, 1, "A\tnot-a-number"),
+        ],
+        "line_id long, run_id long, step int, line string",
+    )
+    checks = {r.run_id: r.reason for r in resume.run_checks(runs, resume.last_complete_states(runs, snaps)).collect()}
+    assert checks == {1: None, 2: "page_on_two_lines", 3: "no_valid_state_lines"}
+    stepped = resume.step_runs_once(runs, snaps).collect()
+    assert {r.run_id for r in stepped} == {1}
+    ranks = {r.page: r.rank for r in stepped}
+    assert ranks["A"] == pytest.approx(0.075 + 0.85 * 0.5) and ranks["B"] == pytest.approx(0.075 + 0.85 * 0.5)
+    assert {r.step for r in stepped} == {2}
+    resumed = {(r.run_id, r.page) for r in resume.resume_runs(runs, snaps).collect()}
+    assert resumed == {(1, "A"), (1, "B")}
