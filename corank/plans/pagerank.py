@@ -53,13 +53,15 @@ class ParsedGraph:
     def release(self) -> None:
         """Drop the cached parsed lines (results already materialised do not need them)."""
         self.classified.unpersist()
+        self.pages.unpersist()
 
 
 def parse_graph(lines: DataFrame) -> ParsedGraph:
     """Parse raw adjacency lines once; the classified lines are persisted and reused."""
     classified = keep(classify_adjacency_lines(lines))
     decls = declarations(classified)
-    pages = decls.select("page").distinct()
+    # N, the vertex table and the start ranks all read the declared pages.
+    pages = keep(decls.select("page").distinct())
     edges = link_occurrences(decls).select("src", "dst")
     return ParsedGraph(classified, decls, pages, edges)
 
