@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the test tables and a DuckDB reference runner."""
+"""Shared fixtures: a local Spark session, the test tables and a DuckDB runner for the reference SQL."""
 
 from __future__ import annotations
 

@@ -71,7 +71,7 @@ def test_score_percentiles_near_rank(spark, medium_dir):
         assert row.value in allowed
 
 
-def test_resumed_runs_equal_reference(spark, odd_dir):
+def test_resumed_runs_equal_reference_sql(spark, odd_dir):
     got = [tuple(r) for r in resume.pagerank_resume(spark, odd_dir).collect()]
     ok, why = same_rows(got, duck_rows(odd_dir, reference_sql("pagerank_resume")))
     assert ok, why

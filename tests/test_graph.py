@@ -39,7 +39,7 @@ def ranks_of(spark, lines, iterations=10, **options):
 
 
 def brute_force(lines, iterations=10, damping=0.85):
-    """Plain-Python reference of the rank rule over parsed lines."""
+    """Plain-Python brute force of the rank rule over parsed lines."""
     links: dict[str, list[str]] = {}
     for line in lines:
         if line is None:
