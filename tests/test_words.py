@@ -159,3 +159,12 @@ def test_common_words_equal_intersect_all(spark, left, right):
 def test_remove_stopwords_without_list_keeps_all(spark):
     df = spark.createDataFrame([("x",)], "token string")
     assert remove_stopwords(df, None).count() == 1
+
+
+def test_corpus_filter_and_columns_reach_the_scan(spark, small_dir):
+    from corank.plans.common_words import common_words_job
+
+    plan = common_words_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(corpus, [forum_posts,web_crawl])]" in plan.replace("IsNotNull(corpus), ", "")
+    assert "ReadSchema: struct<line_id:bigint,corpus:string,text:string>" in plan
+    assert "EvalPython" not in plan
