@@ -5,6 +5,9 @@ from __future__ import annotations
 import glob
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from corank.plans.common_words import rank_common_words
 from corank.plans.pagerank import pagerank_ranks, parse_graph, run_pagerank_job
@@ -92,3 +95,18 @@ def test_state_and_ranking_lines_read_back(spark, small_dir):
         assert float(rank_text) == pytest.approx(state[page][0], rel=1e-9)
         keys.append((-float(rank_text), page))
     assert keys == sorted(keys)
+
+
+page_ids = st.text(alphabet=st.sampled_from(list("ab7Z0.-/\xa0ü")), min_size=1, max_size=6)
+ranks = st.floats(min_value=1e-12, max_value=1e6, allow_nan=False, allow_infinity=False)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(st.tuples(page_ids, ranks, st.lists(page_ids, max_size=4)), min_size=1, max_size=8, unique_by=lambda r: r[0]))
+def test_rank_state_lines_round_trip_exactly(spark, rows):
+    from corank.sources.rank_state import parse_rank_state, rank_state_line
+
+    state = spark.createDataFrame(rows, "page string, rank double, links array<string>")
+    lines = state.select(F.monotonically_increasing_id().alias("line_id"), rank_state_line().alias("line"))
+    back = sorted((r.page, r.rank, r.links) for r in parse_rank_state(lines).collect())
+    assert back == sorted((p, r, ls) for p, r, ls in rows)
