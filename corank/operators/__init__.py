@@ -1,0 +1 @@
+"""DataFrame operators: word operators (``words``), the PageRank rule and engine (``graph``) and numbered rankings (``ordering``)."""
