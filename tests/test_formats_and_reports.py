@@ -132,3 +132,17 @@ def test_runs_with_a_page_on_two_lines_are_rejected(spark):
     assert {r.step for r in stepped} == {2}
     resumed = {(r.run_id, r.page) for r in resume.resume_runs(runs, snaps).collect()}
     assert resumed == {(1, "A"), (1, "B")}
+
+
+def test_sketches_on_odd_rows(spark, odd_dir):
+    est = {r.corpus: r.distinct_words_estimate for r in sketches.approx_distinct_words(spark, odd_dir).collect()}
+    exact = dict(duck_rows(odd_dir, """
+        WITH l AS (SELECT DISTINCT line_id, corpus, text FROM corpus_lines)
+        SELECT corpus, count(DISTINCT w) FROM (
+          SELECT corpus, unnest(regexp_extract_all(text, '[^ \\t\\n\\r\\f]+')) AS w FROM l) GROUP BY corpus"""))
+    for corpus, n in exact.items():
+        assert abs(est[corpus] - n) <= 0.05 * n
+    heavy = sketches.approx_heavy_words(spark, odd_dir).collect()
+    assert all(r.count_estimate > 0 for r in heavy)
+    quantiles = [r.value for r in sketches.approx_common_count_quantiles(spark, odd_dir).orderBy("p").collect()]
+    assert quantiles == sorted(quantiles)
