@@ -52,6 +52,7 @@ MIN_HEAVY_DEGREE = 100_000
 # Steps run as one plan between two checkpoints of the rank state.
 CHECKPOINT_EVERY = 5
 
+
 def empty_links():
     """An empty array of page ids."""
     return F.array().cast("array<string>")
@@ -187,7 +188,13 @@ class LinkGraph:
 
 def release(graph: LinkGraph) -> None:
     """Drop the graph's cached tables once no plan needs them any more."""
-    tables = (graph.vertices, graph.light_edges, graph.heavy_edges, graph.heavy_sources, graph.degrees)
+    tables = (
+        graph.vertices,
+        graph.light_edges,
+        graph.heavy_edges,
+        graph.heavy_sources,
+        graph.degrees,
+    )
     for table in tables:
         if table is not None:
             table.unpersist()
