@@ -25,7 +25,10 @@ def strict_long(text: Column | str) -> Column:
 
 
 def jvm_double(text: Column | str) -> Column:
-    """The text read as a double the way the JVM prints them (``1``, ``0.0375``, ``1.2E-4``); null if it is not a number."""
+    """The text read as a double in JVM notation (``1``, ``0.0375``, ``1.2E-4``).
+
+    Null if the text is not a number.
+    """
     return _col(text).try_cast("double")
 
 

@@ -1 +1,5 @@
-"""DataFrame operators: word operators (``words``), the PageRank rule and engine (``graph``) and numbered rankings (``ordering``)."""
+"""DataFrame operators.
+
+``words`` (tokens, stopwords, common words), ``graph`` (the PageRank rule
+and engine) and ``ordering`` (numbered rankings).
+"""

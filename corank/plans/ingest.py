@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corank.operators.words import LEFT_SIDE, RIGHT_SIDE, remove_stopwords, tagged_union, tokenize, word_counts
+from corank.operators.words import (
+    LEFT_SIDE,
+    RIGHT_SIDE,
+    remove_stopwords,
+    tagged_union,
+    tokenize,
+    word_counts,
+)
 from corank.plans.common_words import DEFAULT_LEFT, DEFAULT_RIGHT, DEFAULT_STOPWORD_LIST, stopwords_for
 from corank.sources.corpus import clean_line_table, corpus_lines, repeated_row_count
 from corank.sources.rank_state import parse_rank_state
