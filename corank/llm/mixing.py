@@ -17,6 +17,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from corank.llm.words import count_words, row_key
 from corank.session import broadcast_if_small, materialize
@@ -158,7 +159,7 @@ def training_order(mixed: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def first_words(bodies: pd.Series, words: pd.Series) -> pd.Series:
     """The start of each text that ends with the given number of its words."""
     found = []

@@ -13,6 +13,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 # Odd multipliers that make a hash of several words depend on their order.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -29,7 +30,7 @@ def as_bytes(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(*columns, F.col("text").cast("binary").alias("body"))
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def count_words(body: pd.Series) -> pd.Series:
     """Number of words of each binary text; 0 for null."""
     return pd.Series([len(b.split()) if b else 0 for b in body], dtype="int64")
