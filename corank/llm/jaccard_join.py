@@ -239,3 +239,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def grouped_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: the first document of every group.
+
+    ``docs`` is read more than once and must keep its order, as a written table does.
+    Texts without words are kept.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    extra = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_row")))
+    return numbered.join(broadcast_if_small(extra, extra.count()), "_row", "left_anti").drop("_row")
