@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by ASCII digits only; leading zeros are allowed.
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits only; leading zeros are allowed. The end is
+# \z because $ also matches before a final line break.
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,9 +28,11 @@ def strict_long(text: Column | str) -> Column:
 def jvm_double(text: Column | str) -> Column:
     """The text read as a double in JVM notation (``1``, ``0.0375``, ``1.2E-4``).
 
-    Null if the text is not a number.
+    Null if the text is not a finite number: one ``NaN`` or infinity among the ranks
+    would spread through every later step.
     """
-    return _col(text).try_cast("double")
+    value = _col(text).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def double_text(value: Column | str) -> Column:

@@ -40,7 +40,7 @@ def tokens(text: Column | str) -> Column:
 
 def token_count(text: Column | str) -> Column:
     """Number of tokens of ``text``; 0 for null text."""
-    return F.coalesce(F.size(tokens(text)), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(tokens(text)), F.lit(0)).cast("long")
 
 
 def fields(line: Column | str) -> Column:

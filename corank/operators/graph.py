@@ -33,14 +33,16 @@ heavy sources and that broadcast has a proven size bound.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corank.session import keep, materialize
+from corank.session import keep as persisted
+from corank.session import materialize
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -51,6 +53,8 @@ MIN_HEAVY_DEGREE = 100_000
 
 # Steps run as one plan between two checkpoints of the rank state.
 CHECKPOINT_EVERY = 5
+# A step hashes one side of its joins per partition; more edges get more partitions.
+EDGES_PER_PARTITION = 4_000_000
 
 
 def empty_links():
@@ -183,20 +187,20 @@ class LinkGraph:
     partitions: int
     edge_count: int
     heavy_threshold: int
-    degrees: DataFrame | None = None
 
 
-def release(graph: LinkGraph) -> None:
-    """Drop the graph's cached tables once no plan needs them any more."""
-    tables = (
-        graph.vertices,
-        graph.light_edges,
-        graph.heavy_edges,
-        graph.heavy_sources,
-        graph.degrees,
-    )
-    for table in tables:
-        if table is not None:
+@contextmanager
+def link_graph(*args, **options) -> Iterator[LinkGraph]:
+    """``build_link_graph`` for the length of a ``with`` block.
+
+    Its cached tables are dropped at the end, also after an error, so what is read
+    from the graph afterwards must be checkpointed.
+    """
+    kept: list[DataFrame] = []
+    try:
+        yield build_link_graph(*args, kept=kept, **options)
+    finally:
+        for table in kept:
             table.unpersist()
 
 
@@ -213,6 +217,7 @@ def build_link_graph(
     partitions: int | None = None,
     max_heavy_sources: int = MAX_HEAVY_SOURCES,
     min_heavy_degree: int = MIN_HEAVY_DEGREE,
+    kept: list[DataFrame] | None = None,
 ) -> LinkGraph:
     """Prepare the vertex and edge tables of a graph for repeated steps.
 
@@ -221,12 +226,21 @@ def build_link_graph(
     ``base``: the constant term, a number or a frame ``*keys, base``.
 
     The tables are persisted with their hash partitioning, so every step
-    joins them without shuffling them again.
+    joins them without shuffling them again. The edges themselves are read once.
+    Persisted tables are added to ``kept``; ``link_graph`` drops them.
     """
     spark = edges.sparkSession
     k = list(keys)
-    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     src_key = [*k, "src"]
+    kept = [] if kept is None else kept
+
+    def keep(table: DataFrame) -> DataFrame:
+        kept.append(persisted(table))
+        return kept[-1]
+
+    edges = keep(edges.select(*src_key, "dst"))
+    session = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    p = partitions or max(session, math.ceil(edges.count() / EDGES_PER_PARTITION))
 
     degrees = keep(
         edges.groupBy(*src_key).agg(F.count(F.lit(1)).alias("out_degree")).repartition(p, *src_key)
@@ -258,9 +272,7 @@ def build_link_graph(
     else:
         vertex_pages = vertex_pages.withColumn("base", F.lit(float(base)))
     vertices = keep(vertex_pages.repartition(p, *k, "page"))
-    return LinkGraph(
-        tuple(k), vertices, light_edges, heavy_edges, heavy_sources, p, edge_count, threshold, degrees
-    )
+    return LinkGraph(tuple(k), vertices, light_edges, heavy_edges, heavy_sources, p, edge_count, threshold)
 
 
 def _credit(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
@@ -398,8 +410,10 @@ def converge_ranks(
     whatever the start. With ``accelerate``, every ``check_every`` steps the
     state jumps ahead by the observed rate of convergence (``extrapolate``);
     the test for convergence always uses a plain step, so the result does
-    not depend on the jumps, only the number of steps does.
+    not depend on the jumps, only the number of steps does. Raises if
+    ``max_iterations`` steps are not enough.
     """
+    change = math.inf
     steps = 0
     while steps < max_iterations:
         ranks = iterate_ranks(graph, ranks, max(1, check_every - 2), damping, checkpoint_every=check_every)
@@ -407,7 +421,10 @@ def converge_ranks(
         r1 = materialize(rank_step(graph, r0, damping))
         r2 = materialize(rank_step(graph, r1, damping))
         steps += max(1, check_every - 2) + 2
-        if max_relative_change(graph, r2, r1) < tolerance:
+        change = max_relative_change(graph, r2, r1)
+        if change < tolerance:
             return r2, steps
         ranks = extrapolate(graph, r0, r1, r2, damping) if accelerate else r2
-    return ranks, steps
+    raise RuntimeError(
+        f"ranks did not converge in {steps} steps: the last one changed a rank by {change:.3g} of its value"
+    )

@@ -29,7 +29,7 @@ from corank.operators.words import (
 from corank.functions.numbers import long_text
 from corank.session import broadcast_if_small, spread
 from corank.sources.corpus import corpus_lines, distinct_lines
-from corank.sources.sinks import write_lines
+from corank.sources.sinks import read_written_lines, refuse_existing, write_lines
 from corank.sources.stopwords import (
     WordList,
     fixed_word_list,
@@ -143,6 +143,7 @@ def run_common_words_job(
     Fails if the stopword list has no rows or either output path exists.
     The counts are materialised once and both outputs are written from them.
     """
+    refuse_existing(spark, counts_path, ranking_path)
     counts = common_word_counts(spark, base_dir, left, right, stopword_list).persist()
     try:
         write_lines(counts.select(count_line().alias("line")), counts_path)
@@ -150,7 +151,7 @@ def run_common_words_job(
         write_lines(ranked.select(ranking_line().alias("line")), ranking_path)
     finally:
         counts.unpersist()
-    return spark.read.text(ranking_path)
+    return read_written_lines(spark, ranking_path)
 
 
 def word_count_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from corank.plans.common_words import count_line, rank_common_words, ranking_lin
 from corank.plans.pagerank import run_pagerank_job
 from corank.sources.adjacency import read_adjacency_file
 from corank.sources.corpus import read_text_corpus
-from corank.sources.sinks import write_lines
+from corank.sources.sinks import read_written_lines, refuse_existing, write_lines
 from corank.sources.stopwords import read_stopword_file
 
 LEFT = "left"
@@ -35,6 +35,7 @@ def common_words_files(
     stopwords_path: str | None = None,
 ) -> DataFrame:
     """Compare two text corpora and write both outputs; returns the ranking as written."""
+    refuse_existing(spark, counts_path, ranking_path)
     lines = read_text_corpus(spark, left_path, LEFT).unionByName(
         read_text_corpus(spark, right_path, RIGHT)
     )
@@ -45,7 +46,7 @@ def common_words_files(
         write_lines(ranked.orderBy(*ranking_order()).select(ranking_line().alias("line")), ranking_path)
     finally:
         ranked.unpersist()
-    return spark.read.text(ranking_path)
+    return read_written_lines(spark, ranking_path)
 
 
 def pagerank_files(

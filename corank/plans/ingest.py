@@ -20,7 +20,7 @@ from corank.operators.words import (
 from corank.plans.common_words import DEFAULT_LEFT, DEFAULT_RIGHT, DEFAULT_STOPWORD_LIST, stopwords_for
 from corank.sources.corpus import clean_line_table, corpus_lines, repeated_row_count
 from corank.sources.rank_state import parse_rank_state
-from corank.sources.sinks import write_lines, write_table
+from corank.sources.sinks import read_written_lines, refuse_existing, write_lines, write_table
 from corank.sources.stopwords import stopword_entries
 from corank.sources.tables import read_table
 from corank.sources.word_counts import classify_word_count_lines, parse_word_counts
@@ -89,13 +89,8 @@ def word_count_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_count_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """``line_id``, ``line``, ``reason`` of every invalid word-count line."""
-    lines = read_table(spark, base_dir, "count_lines")
-    return (
-        classify_word_count_lines(lines.select("line_id", "line"))
-        .where(F.col("reason").isNotNull())
-        .join(lines.select("line_id", "line"), "line_id")
-        .select("line_id", "line", "reason")
-    )
+    classified = classify_word_count_lines(read_table(spark, base_dir, "count_lines"))
+    return classified.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
 
 
 def word_ranking_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,11 +105,12 @@ def run_word_ranking_job(
     spark: SparkSession, base_dir: str, ranking_path: str, quarantine_path: str
 ) -> DataFrame:
     """Write the invalid lines with their reason (Parquet) and the ``count<TAB>word`` ranking."""
+    refuse_existing(spark, quarantine_path, ranking_path)
     write_table(word_count_quarantine(spark, base_dir), quarantine_path)
     ranked = word_ranking_job(spark, base_dir)
     line = F.concat(F.col("common_count").cast("string"), F.lit("\t"), F.col("word"))
     write_lines(ranked.select(line.alias("line")), ranking_path)
-    return spark.read.text(ranking_path)
+    return read_written_lines(spark, ranking_path)
 
 
 def rank_state_scan(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ the Spark driver; every step runs as distributed joins and one aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corank.functions.numbers import double_text
@@ -26,7 +27,7 @@ from corank.sources.adjacency import (
     quarantine,
 )
 from corank.sources.rank_state import rank_state_line
-from corank.sources.sinks import write_lines, write_table
+from corank.sources.sinks import read_written_lines, refuse_existing, write_lines, write_table
 from corank.sources.tables import read_table
 
 
@@ -50,18 +51,27 @@ class ParsedGraph:
     def quarantine(self) -> DataFrame:
         return quarantine(self.classified)
 
-    def release(self) -> None:
-        """Drop the cached parsed lines (results already materialised do not need them)."""
-        self.classified.unpersist()
-        self.pages.unpersist()
+    @contextmanager
+    def held(self) -> Iterator[None]:
+        """Keep the parsed lines at hand while a job reads them several times.
+
+        They are dropped at the end, also after an error: a cached table would
+        otherwise answer later reads of the same path, whatever it holds by then.
+        """
+        keep(self.classified)
+        keep(self.pages)
+        try:
+            yield
+        finally:
+            self.classified.unpersist()
+            self.pages.unpersist()
 
 
 def parse_graph(lines: DataFrame) -> ParsedGraph:
-    """Parse raw adjacency lines once; the classified lines are persisted and reused."""
-    classified = keep(classify_adjacency_lines(lines))
+    """Parse raw adjacency lines (lazily)."""
+    classified = classify_adjacency_lines(lines)
     decls = declarations(classified)
-    # N, the vertex table and the start ranks all read the declared pages.
-    pages = keep(decls.select("page").distinct())
+    pages = decls.select("page").distinct()
     edges = link_occurrences(decls).select("src", "dst")
     return ParsedGraph(classified, decls, pages, edges)
 
@@ -98,16 +108,13 @@ def fixed_iteration_ranks(
     n = pages.select("page").distinct().count() if n_pages is None else n_pages
     if n == 0:
         return _empty_ranks(spark)
-    graph = g.build_link_graph(pages, edges, g.rank_base(n, damping), **graph_options)
-    ranks = g.start_ranks(graph, pages)
-    if on_step is not None or iterations == 0:
-        ranks = materialize(ranks)
-        if on_step is not None:
-            on_step(0, ranks)
-    ranks = g.iterate_ranks(graph, ranks, iterations, damping, on_step)
-    # The final state is checkpointed, so the graph's cached tables can go.
-    g.release(graph)
-    return ranks
+    with g.link_graph(pages, edges, g.rank_base(n, damping), **graph_options) as graph:
+        ranks = g.start_ranks(graph, pages)
+        if on_step is not None or iterations == 0:
+            ranks = materialize(ranks)
+            if on_step is not None:
+                on_step(0, ranks)
+        return g.iterate_ranks(graph, ranks, iterations, damping, on_step)
 
 
 def continue_ranks(
@@ -115,37 +122,36 @@ def continue_ranks(
     n_pages: int,
     iterations: int,
     damping: float = g.DAMPING,
+    on_step: Callable[[int, DataFrame], None] | None = None,
     **graph_options,
 ) -> DataFrame:
     """``page``, ``rank`` after ``iterations`` more steps from a state ``page, rank, links``.
 
     N cannot be recovered from a state that already holds link targets, so
-    it is given. Pages keep the links of their state row.
+    it is given. Pages keep the links of their state row. ``on_step`` is called with
+    the number of each further step, from 1, and its ranks.
     """
     spark = state.sparkSession
     if n_pages <= 0:
         return _empty_ranks(spark)
     pages = state.select("page")
     edges = state.select(F.col("page").alias("src"), F.explode("links").alias("dst"))
-    graph = g.build_link_graph(pages, edges, g.rank_base(n_pages, damping), **graph_options)
-    start = state.select("page", "rank").repartition(graph.partitions, "page")
-    ranks = g.iterate_ranks(graph, start, iterations, damping)
-    if iterations == 0:
-        ranks = materialize(ranks)
-    g.release(graph)
-    return ranks
+    with g.link_graph(pages, edges, g.rank_base(n_pages, damping), **graph_options) as graph:
+        start = state.select("page", "rank").repartition(graph.partitions, "page")
+        if iterations <= 0:
+            return materialize(start)
+        return g.iterate_ranks(graph, start, iterations, damping, on_step)
 
 
 def pagerank_ranks(parsed: ParsedGraph, iterations: int = g.ITERATIONS, **options) -> DataFrame:
     """``page``, ``rank`` of the parsed graph after ``iterations`` steps."""
-    return fixed_iteration_ranks(parsed.pages, parsed.edges, iterations, **options)
+    with parsed.held():
+        return fixed_iteration_ranks(parsed.pages, parsed.edges, iterations, **options)
 
 
 def pagerank_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """``rank``, ``page``: every page after ten steps, highest rank first, then by page."""
-    parsed = load_graph(spark, base_dir)
-    ranks = pagerank_ranks(parsed)
-    parsed.release()
+    ranks = pagerank_ranks(load_graph(spark, base_dir))
     return ranks.select("rank", "page").orderBy(*rank_order())
 
 
@@ -163,22 +169,46 @@ def run_pagerank_job(
     Writes the quarantined lines (Parquet) when ``quarantine_path`` is given,
     the rank state after every step as ``page<TAB>rank<TAB>link...`` lines under
     ``state_dir/step=K`` when given, and the final ``rank<TAB>page`` ranking
-    to ``ranking_path``. Returns the ranking read back.
+    to ``ranking_path``. Returns the ranking read back. With ``state_dir``, a run that
+    stops can be finished by ``corank.plans.continued``.
     """
+    refuse_existing(spark, quarantine_path, ranking_path, state_dir)
     parsed = parse_graph(lines)
-    if quarantine_path is not None:
-        write_table(parsed.quarantine(), quarantine_path)
-    on_step = None
-    if state_dir is not None:
-        links = parsed.adjacency().select("page", "links")
+    with parsed.held():
+        if quarantine_path is not None:
+            write_table(parsed.quarantine(), quarantine_path)
+        if state_dir is None:
+            ranks = fixed_iteration_ranks(parsed.pages, parsed.edges, iterations, damping)
+        else:
+            n_pages = parsed.pages.count()
+            write_run(spark, state_dir, n_pages, iterations, damping)
+            # The link lists are built once, not again for every state.
+            links = keep(parsed.adjacency().select("page", "links"))
+            try:
+                ranks = fixed_iteration_ranks(
+                    parsed.pages, parsed.edges, iterations, damping, n_pages,
+                    lambda step, ranks: write_rank_state(attach_links(ranks, links), state_path(state_dir, step)),
+                )
+            finally:
+                links.unpersist()
+    return write_ranking(ranks, ranking_path)
+
+
+def write_ranking(ranks: DataFrame, path: str) -> DataFrame:
+    """Write ``rank<TAB>page`` lines, highest rank first, and return them read back."""
+    write_lines(ranks.orderBy(*rank_order()).select(page_ranking_line().alias("line")), path)
+    return read_written_lines(ranks.sparkSession, path)
+
+
+def state_path(state_dir: str, step: int) -> str:
+    """The folder of the state after ``step``."""
+    return f"{state_dir.rstrip('/')}/step={step}"
 
-        def on_step(step: int, ranks: DataFrame) -> None:
-            write_rank_state(attach_links(ranks, links), f"{state_dir.rstrip('/')}/step={step}")
 
-    ranks = pagerank_ranks(parsed, iterations, damping=damping, on_step=on_step)
-    ranked = ranks.orderBy(*rank_order())
-    write_lines(ranked.select(page_ranking_line().alias("line")), ranking_path)
-    return spark.read.text(ranking_path)
+def write_run(spark: SparkSession, state_dir: str, n_pages: int, iterations: int, damping: float) -> None:
+    """Write what continuing a run needs besides its states: N, its steps and its damping."""
+    run = spark.createDataFrame([(n_pages, iterations, damping)], "n_pages long, iterations int, damping double")
+    write_table(run.coalesce(1), f"{state_dir.rstrip('/')}/run")
 
 
 def attach_links(ranks: DataFrame, links: DataFrame) -> DataFrame:
@@ -223,18 +253,43 @@ def initial_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def out_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
     """``page``, ``out_degree``, ``share`` for every declared page."""
-    return g.out_degrees(load_graph(spark, base_dir).adjacency())
+    decls = load_graph(spark, base_dir).decls
+    degree = decls.groupBy("page").agg(F.sum(F.size("links")).cast("long").alias("out_degree"))
+    return degree.withColumn("share", F.try_divide(F.lit(1.0), F.col("out_degree")))
+
+
+def first_credit(decls: DataFrame) -> DataFrame:
+    """``source``, ``link_index``, ``target``, ``credit``: the credit of pages with rank 1.
+
+    Links are taken from the declaring lines as they are: a page's degree and the
+    number of links on its earlier lines are running sums over its lines, so no page's
+    links are gathered in one array.
+    """
+    lines = Window.partitionBy("page")
+    earlier = lines.orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = decls.select(
+        "page",
+        "links",
+        F.sum(F.size("links")).over(lines).alias("_degree"),
+        F.coalesce(F.sum(F.size("links")).over(earlier), F.lit(0)).alias("_before"),
+    )
+    exploded = placed.select("page", "_degree", "_before", F.posexplode("links").alias("_pos", "target"))
+    return exploded.select(
+        F.col("page").alias("source"),
+        (F.col("_before") + F.col("_pos") + 1).cast("int").alias("link_index"),
+        "target",
+        (F.lit(1.0) / F.col("_degree")).alias("credit"),
+    )
 
 
 def fan_out_credit(spark: SparkSession, base_dir: str) -> DataFrame:
     """``source``, ``link_index``, ``target``, ``credit``: credit rows of the first step."""
-    return g.fan_out_credit(g.initial_ranks(load_graph(spark, base_dir).adjacency()))
+    return first_credit(load_graph(spark, base_dir).decls)
 
 
 def inbound_credit(spark: SparkSession, base_dir: str) -> DataFrame:
     """``page``, ``credit_sum``: credit received in the first step."""
-    state = g.initial_ranks(load_graph(spark, base_dir).adjacency())
-    return g.inbound_credit(g.fan_out_credit(state))
+    return g.inbound_credit(first_credit(load_graph(spark, base_dir).decls))
 
 
 def reattach_links(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -337,13 +392,12 @@ def pagerank_convergence_trace(spark: SparkSession, base_dir: str) -> DataFrame:
 def pagerank_converged(spark: SparkSession, base_dir: str, tolerance: float = 1e-8) -> DataFrame:
     """``page``, ``rank``: the fixed point of the rank update for every vertex."""
     parsed = load_graph(spark, base_dir)
-    n = parsed.pages.count()
-    if n == 0:
-        return _empty_ranks(spark)
-    graph = g.build_link_graph(parsed.pages, parsed.edges, g.rank_base(n))
-    ranks, _ = g.converge_ranks(graph, g.base_ranks(graph), tolerance=tolerance)
-    g.release(graph)
-    return ranks
+    with parsed.held():
+        n = parsed.pages.count()
+        if n == 0:
+            return _empty_ranks(spark)
+        with g.link_graph(parsed.pages, parsed.edges, g.rank_base(n)) as graph:
+            return g.converge_ranks(graph, g.base_ranks(graph), tolerance=tolerance)[0]
 
 
 def customer_part_graph(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corank.functions.text import token_count
+from corank.functions.text import tokens
 from corank.operators.words import stopword_flag, tokenize
 from corank.plans.common_words import DEFAULT_STOPWORD_LIST, stopwords_for
 from corank.plans.pagerank import load_graph
@@ -20,9 +20,6 @@ from corank.sources.adjacency import REASON_BLANK, REASON_LEADING_WHITESPACE, RE
 from corank.sources.corpus import corpus_lines
 from corank.sources.tables import read_table
 
-# Largest stopword list the hit report expands into per-corpus rows.
-MAX_REPORTED_ENTRIES = 100_000
-
 
 def _link_stats(edges: DataFrame) -> DataFrame:
     """``page``, ``in_links``, ``in_sources`` per link target.
@@ -128,31 +125,23 @@ def corpus_token_totals(
 ) -> DataFrame:
     """Per corpus: lines, blank lines, tokens and distinct words, before and after stopword removal."""
     stop = stopwords_for(spark, base_dir, stopword_list)
-    lines = corpus_lines(spark, base_dir)
-    line_totals = lines.groupBy("corpus").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(token_count("text") == 0).alias("blank_lines"),
-    )
-    flagged = stopword_flag(tokenize(lines), stop)
-    per_word = flagged.groupBy("corpus", "token").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("is_stopword")).alias("kept")
-    )
-    word_totals = per_word.groupBy("corpus").agg(
+    # A line without tokens keeps one row with a null token, so lines and tokens are
+    # counted in the same pass: each line once, where its first row is.
+    rows = corpus_lines(spark, base_dir).select("corpus", F.posexplode_outer(tokens("text")).alias("pos", "token"))
+    token = F.col("token")
+    per_word = stopword_flag(rows, stop).groupBy("corpus", "token").agg(
+        F.count("token").alias("n"),
+        F.count_if(token.isNotNull() & ~F.col("is_stopword")).alias("kept"),
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("lines"),
+    )
+    return per_word.groupBy("corpus").agg(
+        F.sum("lines").alias("lines"),
+        F.coalesce(F.sum(F.when(token.isNull(), F.col("lines"))), F.lit(0)).alias("blank_lines"),
         F.sum("n").alias("tokens"),
-        F.count(F.lit(1)).alias("distinct_words"),
+        F.count("token").alias("distinct_words"),
         F.sum("kept").alias("tokens_kept"),
         F.count_if(F.col("kept") > 0).alias("distinct_kept"),
     )
-    joined = line_totals.join(word_totals, "corpus", "left")
-    return joined.select(
-        "corpus",
-        F.col("lines").cast("long"),
-        F.col("blank_lines").cast("long"),
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-            for c in ("tokens", "distinct_words", "tokens_kept", "distinct_kept")
-        ],
-    )
 
 
 def stopword_hits(
@@ -160,18 +149,11 @@ def stopword_hits(
 ) -> DataFrame:
     """``corpus``, ``word``, ``removed``: token occurrences each list entry removes per corpus.
 
-    Every (corpus, entry) pair gets a row, 0 when the entry never occurs.
-    The list's size is checked first; its entries then become a literal
-    array that each distinct corpus row expands into its report rows, and
-    a broadcast semi join picks the matching tokens out of the token stream.
+    Every (corpus, entry) pair gets a row, 0 when the entry never occurs: the report is
+    the product of the list and the corpus names, a handful of rows on one side. A semi
+    join picks the matching tokens out of the token stream.
     """
     stop = stopwords_for(spark, base_dir, stopword_list)
-    if stop.size > MAX_REPORTED_ENTRIES:
-        raise ValueError(
-            f"stopword list {stopword_list!r} has {stop.size} entries; "
-            f"the hit report handles at most {MAX_REPORTED_ENTRIES}"
-        )
-    entries = [r["word"] for r in stop.words.collect()]
     lines = corpus_lines(spark, base_dir)
     words = broadcast_if_small(stop.words, stop.size)
     toks = tokenize(lines)
@@ -181,10 +163,7 @@ def stopword_hits(
         .agg(F.count(F.lit(1)).alias("removed"))
     )
     corpora = read_table(spark, base_dir, "corpus_lines").select("corpus").distinct()
-    grid = corpora.select(
-        "corpus",
-        F.explode(F.array(*[F.lit(w) for w in entries]).cast("array<string>")).alias("word"),
-    )
+    grid = words.select("word").crossJoin(corpora)
     return grid.join(hits, ["corpus", "word"], "left").select(
         "corpus", "word", F.coalesce("removed", F.lit(0)).cast("long").alias("removed")
     )

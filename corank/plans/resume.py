@@ -9,12 +9,15 @@ graph, and a run drops out once it has done its remaining steps.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corank.operators import graph as g
-from corank.session import materialize
-from corank.sources.rank_state import parse_rank_state
+from corank.session import materialize, scratch_path
+from corank.sources.rank_state import parse_rank_state, rank_state_line
+from corank.sources.sinks import write_table
 from corank.sources.tables import read_table
 
 REASON_NO_STATE = "no_valid_state_lines"
@@ -60,10 +63,16 @@ def _accepted(runs: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFra
     return ok, states.join(ok.select("run_id"), "run_id", "left_semi")
 
 
-def resume_runs(runs: DataFrame, snapshots: DataFrame, damping: float = g.DAMPING) -> DataFrame:
-    """``run_id``, ``page``, ``rank``: every accepted run finished from its last complete state."""
+def resume_runs(
+    runs: DataFrame, snapshots: DataFrame, damping: float = g.DAMPING, state_dir: str | None = None
+) -> DataFrame:
+    """``run_id``, ``page``, ``rank``: every accepted run finished from its last complete state.
+
+    With ``state_dir``, the state after each new step is written below it in the
+    snapshots' own columns, so runs that stop again lose no step.
+    """
     ok, states = _accepted(runs, snapshots)
-    ok = materialize(ok)
+    ok, states = materialize(ok), materialize(states)
     most = ok.agg(F.max("remaining").alias("m")).first()["m"]
     finished_now = states.join(ok.where(F.col("remaining") <= 0).select("run_id"), "run_id", "left_semi")
     results = [finished_now.select("run_id", "page", "rank")]
@@ -72,40 +81,49 @@ def resume_runs(runs: DataFrame, snapshots: DataFrame, damping: float = g.DAMPIN
 
     moving = states.join(ok.where(F.col("remaining") > 0).select("run_id"), "run_id", "left_semi")
     base = ok.select("run_id", (F.lit(g.teleport_share(damping)) / F.col("n_pages")).alias("base"))
-    graph = g.build_link_graph(
+    with g.link_graph(
         moving.select("run_id", "page"),
         moving.select("run_id", F.col("page").alias("src"), F.explode("links").alias("dst")),
         base,
         keys=("run_id",),
-    )
-    ranks = moving.select("run_id", "page", "rank")
-    for step in range(1, most + 1):
-        active = ok.where(F.col("remaining") >= step).select("run_id")
-        step_graph = g.LinkGraph(
-            graph.keys,
-            graph.vertices.join(active, "run_id", "left_semi"),
-            graph.light_edges,
-            graph.heavy_edges,
-            graph.heavy_sources,
-            graph.partitions,
-            graph.edge_count,
-            graph.heavy_threshold,
-        )
-        # The per-step view shares the graph's cached tables; only the graph releases them.
-        ranks = materialize(g.rank_step(step_graph, ranks.join(active, "run_id", "left_semi"), damping))
-        done = ok.where(F.col("remaining") == step).select("run_id")
-        results.append(ranks.join(done, "run_id", "left_semi"))
-    g.release(graph)
+    ) as graph:
+        ranks = moving.select("run_id", "page", "rank")
+        for step in range(1, most + 1):
+            active = ok.where(F.col("remaining") >= step).select("run_id")
+            step_graph = replace(graph, vertices=graph.vertices.join(active, "run_id", "left_semi"))
+            ranks = materialize(g.rank_step(step_graph, ranks.join(active, "run_id", "left_semi"), damping))
+            if state_dir is not None:
+                write_table(state_snapshots(ranks, states, ok, step), f"{state_dir.rstrip('/')}/new_step={step}")
+            done = ok.where(F.col("remaining") == step).select("run_id")
+            results.append(ranks.join(done, "run_id", "left_semi"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
     return out.select("run_id", "page", "rank")
 
 
+def state_snapshots(ranks: DataFrame, states: DataFrame, runs: DataFrame, new_step: int) -> DataFrame:
+    """``line_id``, ``run_id``, ``step``, ``line``: ranks as snapshot lines, with the links of ``states``."""
+    linked = ranks.join(states.select("run_id", "page", "links"), ["run_id", "page"], "left").join(
+        runs.select("run_id", "completed_steps"), "run_id"
+    )
+    return linked.withColumn("links", F.coalesce("links", g.empty_links())).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        "run_id",
+        (F.col("completed_steps") + new_step).cast("int").alias("step"),
+        rank_state_line().alias("line"),
+    )
+
+
 def pagerank_resume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``run_id``, ``page``, ``rank``: the final state of every resumable stopped run."""
+    """``run_id``, ``page``, ``rank``: the final state of every resumable stopped run.
+
+    The states of the new steps are written to a fresh folder under the checkpoint folder.
+    """
     return resume_runs(
-        read_table(spark, base_dir, "rank_runs"), read_table(spark, base_dir, "rank_snapshots")
+        read_table(spark, base_dir, "rank_runs"),
+        read_table(spark, base_dir, "rank_snapshots"),
+        state_dir=scratch_path(spark, "resumed-states"),
     )
 
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corank.functions.text import tokens
 from corank.operators.words import remove_stopwords, tokenize
 from corank.plans.common_words import DEFAULT_STOPWORD_LIST, common_word_counts, stopwords_for
-from corank.session import broadcast_if_small
 from corank.sources.corpus import corpus_lines
 
 # Relative standard deviation asked of the HyperLogLog++ distinct count.
@@ -27,7 +27,9 @@ PERCENTILE_ACCURACY = 10_000
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """``corpus``, ``distinct_words_estimate``: HyperLogLog++ estimate of distinct tokens."""
-    toks = tokenize(corpus_lines(spark, base_dir))
+    lines = corpus_lines(spark, base_dir)
+    # A corpus without any token keeps a row, with an estimate of 0.
+    toks = lines.select("corpus", F.explode_outer(tokens("text")).alias("token"))
     return toks.groupBy("corpus").agg(
         F.approx_count_distinct("token", rsd=DISTINCT_RSD).cast("double").alias("distinct_words_estimate")
     )
@@ -37,14 +39,12 @@ def heavy_words(toks: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """``corpus``, ``word``, ``count_estimate``: words making up at least ``share`` of their corpus.
 
     Word counts are exact (so the estimate never undercounts) and come from
-    one partial-then-final aggregation; the per-corpus totals, one row per
-    corpus, are broadcast after a size check instead of joining on a key
-    that one corpus may dominate.
+    one partial-then-final aggregation; the per-corpus totals are summed from
+    them. They are one row per corpus, so adaptive execution broadcasts them.
     """
     counts = toks.groupBy("corpus", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("corpus").agg(F.sum("n").alias("total"))
-    n_corpora = totals.count()
-    joined = counts.join(broadcast_if_small(totals, n_corpora), "corpus")
+    joined = counts.join(totals, "corpus")
     return joined.where(F.col("n") >= F.lit(share) * F.col("total")).select(
         "corpus", "word", F.col("n").cast("long").alias("count_estimate")
     )

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from corank.operators.words import remove_stopwords, tokenize, word_counts
 from corank.plans.common_words import DEFAULT_STOPWORD_LIST, stopwords_for
+from corank.session import scratch_path
 from corank.sources.corpus import distinct_lines
-from corank.sources.sinks import write_table
+from corank.sources.sinks import path_exists, write_table
 from corank.sources.stopwords import WordList
 from corank.sources.tables import read_table
 
@@ -45,37 +46,49 @@ def merge_counts(existing: DataFrame, delta: DataFrame) -> DataFrame:
     return joined.select("corpus", "word", total.cast("long").alias("occurrences"))
 
 
-def upsert_word_counts(
-    existing: DataFrame,
-    counted_ids: DataFrame,
-    new_lines: DataFrame,
-    stopwords: WordList | None,
-) -> DataFrame:
-    """The merged table after adding ``new_lines``, skipping ids already in ``counted_ids``."""
-    return merge_counts(existing, count_lines(unseen_lines(new_lines, counted_ids), stopwords))
+def _version_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/version={version}"
 
 
-def run_word_counts_upsert(
-    existing_path: str,
-    counted_ids_path: str,
-    new_lines: DataFrame,
-    stopwords: WordList | None,
-    output_path: str,
-) -> DataFrame:
-    """Write the next version of a count table stored as Parquet at ``existing_path``.
+def table_versions(spark: SparkSession, table: str) -> tuple[int | None, int]:
+    """The version that readers of the count table see, and the number of the next one.
+
+    A version holds the counts and then the ids of the counted lines, so it is whole
+    once the ids are; one that broke off is passed over.
+    """
+    current, version = None, 0
+    while path_exists(spark, _version_path(table, version)):
+        if path_exists(spark, f"{_version_path(table, version)}/line_ids/_SUCCESS"):
+            current = version
+        version += 1
+    return current, version
+
+
+def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
+    """``corpus``, ``word``, ``occurrences`` as the count table stands now."""
+    version, _ = table_versions(spark, table)
+    if version is None:
+        return spark.createDataFrame([], "corpus string, word string, occurrences long")
+    return spark.read.parquet(f"{_version_path(table, version)}/counts")
+
+
+def run_word_counts_upsert(table: str, new_lines: DataFrame, stopwords: WordList | None) -> DataFrame:
+    """Add new lines to the count table at ``table`` in place; returns the updated counts.
 
-    Parquet files cannot be rewritten while they are read, so the merged
-    table is written as a new version at ``output_path`` (which must not
-    exist), together with the updated counted ids under ``output_path/_ids``.
+    Lines already counted add nothing. Counts and counted ids change together: a
+    failed run leaves the table as it was, and can simply be repeated.
     """
     spark = new_lines.sparkSession
-    existing = spark.read.parquet(existing_path)
-    counted = spark.read.parquet(counted_ids_path)
+    current, following = table_versions(spark, table)
+    if current is None:
+        counted = new_lines.select("line_id").limit(0)
+    else:
+        counted = spark.read.parquet(f"{_version_path(table, current)}/line_ids")
     fresh = unseen_lines(new_lines, counted)
-    write_table(merge_counts(existing, count_lines(fresh, stopwords)), output_path)
-    ids = counted.select("line_id").unionByName(fresh.select("line_id")).distinct()
-    write_table(ids, f"{output_path.rstrip('/')}/_ids")
-    return spark.read.parquet(output_path)
+    path = _version_path(table, following)
+    write_table(merge_counts(read_word_counts(spark, table), count_lines(fresh, stopwords)), f"{path}/counts")
+    write_table(counted.unionByName(fresh.select("line_id")).distinct(), f"{path}/line_ids")
+    return read_word_counts(spark, table)
 
 
 def word_counts_upsert(
@@ -84,10 +97,9 @@ def word_counts_upsert(
     cutoff: dt.datetime = DEFAULT_CUTOFF,
     stopword_list: str | None = DEFAULT_STOPWORD_LIST,
 ) -> DataFrame:
-    """Counts of the rows that arrived before ``cutoff``, merged with those that arrived after."""
+    """Counts of the rows that arrived before ``cutoff``, updated with those that arrived after."""
     stop = stopwords_for(spark, base_dir, stopword_list)
-    raw = read_table(spark, base_dir, "corpus_lines")
-    before = raw.where(F.col("arrived_at") < F.lit(cutoff))
-    after = raw.where(F.col("arrived_at") >= F.lit(cutoff))
-    existing = count_lines(before, stop)
-    return upsert_word_counts(existing, before.select("line_id"), after, stop)
+    lines = read_table(spark, base_dir, "corpus_lines").select("line_id", "corpus", "text", "arrived_at")
+    table = scratch_path(spark, "word-counts")
+    run_word_counts_upsert(table, lines.where(F.col("arrived_at") < F.lit(cutoff)), stop)
+    return run_word_counts_upsert(table, lines.where(F.col("arrived_at") >= F.lit(cutoff)), stop)

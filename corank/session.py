@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a side may have and still be broadcast on our own hint.
 MAX_BROADCAST_ROWS = 500_000
+# A scan with this many partitions is large enough to be left as it is on any cluster.
+MAX_SPREAD = 64
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -72,15 +74,8 @@ def spread(df: DataFrame) -> DataFrame:
     enough partitions (as any large input does) the frame is unchanged and
     no shuffle is added.
     """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access leave the layout to Spark.
-        return df
-    if partitions < parallelism:
-        return df.repartition(parallelism)
-    return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < min(parallelism, MAX_SPREAD) else df
 
 
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -8,7 +8,8 @@ overwrites an earlier result by accident.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
@@ -23,3 +24,30 @@ def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet; fails if ``path`` exists."""
     df.write.mode("errorifexists").parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path`` on any file system Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def refuse_existing(spark: SparkSession, *paths: str | None) -> None:
+    """Raise if any output path exists, before a job does its work."""
+    for path in paths:
+        if path is not None and path_exists(spark, path):
+            raise FileExistsError(f"output path {path} already exists")
+
+
+def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines written by ``write_lines`` as ``value``, in the order in which they were written.
+
+    A plain read hands out large files first; part files are numbered in order.
+    """
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_line"),
+    )
+    return lines.orderBy("_file", "_start", "_line").select("value")

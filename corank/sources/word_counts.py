@@ -20,7 +20,7 @@ REASON_OUT_OF_RANGE = "count_out_of_range"
 
 
 def classify_word_count_lines(lines: DataFrame) -> DataFrame:
-    """``line_id``, ``word``, ``count`` and ``reason`` (null for valid lines) per input line.
+    """``line_id``, ``line``, ``word``, ``count`` and ``reason`` (null for valid lines) per input line.
 
     Input columns: ``line_id`` and ``line``.
     """
@@ -35,7 +35,7 @@ def classify_word_count_lines(lines: DataFrame) -> DataFrame:
         .when(~rest.rlike(INTEGER_PATTERN), F.lit(REASON_BAD_COUNT))
         .when(count.isNull(), F.lit(REASON_OUT_OF_RANGE))
     )
-    return lines.select("line_id", word.alias("word"), count.alias("count"), reason.alias("reason"))
+    return lines.select("line_id", "line", word.alias("word"), count.alias("count"), reason.alias("reason"))
 
 
 def parse_word_counts(lines: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ from corank.streaming.sinks import (
     write_batch,
 )
 
-DECLARATION_SCHEMA = "line_id bigint, page string, links array<string>"
+DECLARATION_SCHEMA = "line_id bigint, page string, links array<string>, bucket int"
+# Declarations are stored by a hash of their page, so a batch reads only what it touches.
+PAGE_BUCKETS = 256
 PAGE_SCHEMA = "page string, links array<string>, n_links bigint"
 QUARANTINE_SCHEMA = "line_id bigint, file_path string, reason string"
 RANK_SCHEMA = "page string, rank double"
@@ -79,17 +81,21 @@ class AdjacencyUpkeep:
         classified = classify_adjacency_lines(batch).persist()
         try:
             write_batch(quarantine(classified), self.quarantine, batch_id)
-            new = declarations(classified)
-            write_batch(new, self.declarations, batch_id)
+            bucket = F.pmod(F.xxhash64("page"), F.lit(PAGE_BUCKETS)).cast("int")
+            new = declarations(classified).withColumn("bucket", bucket)
+            write_batch(new.repartition("bucket"), self.declarations, batch_id, ["bucket"])
+            buckets = [row.bucket for row in new.select("bucket").distinct().collect()]
+            current = (
+                read_batches(spark, self.declarations, DECLARATION_SCHEMA)
+                .where(F.col(BATCH_COLUMN) <= batch_id)
+                .drop(BATCH_COLUMN)
+            )
+            touched = current.where(F.col("bucket").isin(buckets)).join(
+                new.select("page").distinct(), "page", "left_semi"
+            )
+            write_batch(adjacency_table(touched), self.pages, batch_id)
         finally:
             classified.unpersist()
-        current = (
-            read_batches(spark, self.declarations, DECLARATION_SCHEMA)
-            .where(F.col(BATCH_COLUMN) <= batch_id)
-            .drop(BATCH_COLUMN)
-        )
-        touched = current.join(new.select("page").distinct(), "page", "left_semi")
-        write_batch(adjacency_table(touched), self.pages, batch_id)
         if self.rank:
             ranks = fixed_iteration_ranks(
                 current.select("page").distinct(), link_occurrences(current).select("src", "dst")

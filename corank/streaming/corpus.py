@@ -75,8 +75,10 @@ def hourly_word_count_stream(lines: DataFrame, stopwords: WordList | None) -> Da
     toks = remove_stopwords(
         tokenize(dated, keep=("line_id", "corpus", "written_at")), stopwords
     )
+    # Whole hours since the epoch are UTC hours, whatever the session's time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("written_at") / 3600) * 3600)
     return toks.groupBy(
-        "corpus", F.date_trunc("hour", "written_at").alias("hour"), F.col("token").alias("word")
+        "corpus", hour.alias("hour"), F.col("token").alias("word")
     ).agg(F.count(F.lit(1)).alias("occurrences"))
 
 

@@ -31,9 +31,9 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write (or rewrite, on replay) one micro-batch's rows of ``table``."""
-    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_path(table, batch_id))
 
 
 def batch_writer(table: str) -> Callable[[DataFrame, int], None]:

@@ -65,7 +65,9 @@ def test_heavy_words_band(spark, medium_dir):
 def test_score_percentiles_near_rank(spark, medium_dir):
     values = sorted(r.common_count for r in common_word_counts(spark, medium_dir).collect())
     n = len(values)
-    for row in sketches.approx_common_count_quantiles(spark, medium_dir).collect():
+    found = sketches.approx_common_count_quantiles(spark, medium_dir).collect()
+    assert [row.p for row in found] == list(sketches.SCORE_PERCENTILES)
+    for row in found:
         target = math.ceil(row.p * n)
         allowed = {values[i - 1] for i in range(max(1, target - int(0.01 * n)), min(n, target + int(0.01 * n)) + 1)}
         assert row.value in allowed
@@ -84,16 +86,31 @@ def test_upsert_skips_lines_already_counted(spark, medium_dir):
         assert ok, why
 
 
-def test_written_upsert_version(spark, scratch):
+def test_upsert_in_place_survives_a_failure(spark, scratch, monkeypatch):
     # Made-up lines for the test; line 2 arrives again in the new rows.
     schema = "line_id long, corpus string, text string"
     old = spark.createDataFrame([(1, "a", "x y"), (2, "a", "y")], schema)
     new = spark.createDataFrame([(2, "a", "y"), (3, "a", "y z")], schema)
-    upsert.count_lines(old, None).write.parquet(f"{scratch}/v1")
-    old.select("line_id").write.parquet(f"{scratch}/ids1")
-    merged = upsert.run_word_counts_upsert(f"{scratch}/v1", f"{scratch}/ids1", new, None, f"{scratch}/v2")
-    assert sorted(tuple(r) for r in merged.collect()) == [("a", "x", 1), ("a", "y", 3), ("a", "z", 1)]
-    assert spark.read.parquet(f"{scratch}/v2/_ids").count() == 3
+    table = f"{scratch}/counts"
+    upsert.run_word_counts_upsert(table, old, None)
+    before = sorted(tuple(r) for r in upsert.read_word_counts(spark, table).collect())
+    assert before == [("a", "x", 1), ("a", "y", 2)]
+
+    write = upsert.write_table
+
+    def fail_at_ids(df, path):
+        if path.endswith("line_ids"):
+            raise OSError("stopped between the two writes")
+        write(df, path)
+
+    monkeypatch.setattr(upsert, "write_table", fail_at_ids)
+    with pytest.raises(OSError):
+        upsert.run_word_counts_upsert(table, new, None)
+    monkeypatch.undo()
+    assert sorted(tuple(r) for r in upsert.read_word_counts(spark, table).collect()) == before
+    for _ in range(2):  # the second time, every line is known already
+        merged = upsert.run_word_counts_upsert(table, new, None)
+        assert sorted(tuple(r) for r in merged.collect()) == [("a", "x", 1), ("a", "y", 3), ("a", "z", 1)]
 
 
 def test_corpus_ingest_reports_dropped_copies(spark, medium_dir, scratch):
@@ -145,4 +162,4 @@ def test_sketches_on_odd_rows(spark, odd_dir):
     heavy = sketches.approx_heavy_words(spark, odd_dir).collect()
     assert all(r.count_estimate > 0 for r in heavy)
     quantiles = [r.value for r in sketches.approx_common_count_quantiles(spark, odd_dir).orderBy("p").collect()]
-    assert quantiles == sorted(quantiles)
+    assert len(quantiles) == len(sketches.SCORE_PERCENTILES) and quantiles == sorted(quantiles)

@@ -6,6 +6,7 @@ import datetime as dt
 
 
 from corank.operators.words import remove_stopwords, tokenize, word_counts
+from corank.plans.pagerank import pagerank_ranks, parse_graph
 from corank.sources.adjacency import adjacency_from_lines
 from corank.sources.stopwords import fixed_word_list
 from corank.streaming.adjacency import AdjacencyUpkeep, run_adjacency_upkeep
@@ -130,8 +131,9 @@ def test_adjacency_upkeep_merges_in_line_order_whatever_the_arrival(spark, scrat
     assert table == {r.page: r.links for r in adjacency_from_lines(all_rows).collect()}
     assert table["A"] == ["B", "B", "C"]
     assert [r.reason for r in upkeep.quarantined(spark).collect()] == ["leading_whitespace"]
-    ranks = {r.page for r in upkeep.current_ranks(spark).collect()}
-    assert ranks == {"A", "B", "C"}
+    ranks = {r.page: r.rank for r in upkeep.current_ranks(spark).collect()}
+    expected = {r.page: r.rank for r in pagerank_ranks(parse_graph(all_rows)).collect()}
+    assert ranks.keys() == expected.keys() and all(abs(ranks[p] - expected[p]) < 1e-12 for p in ranks)
 
 
 def test_adjacency_upkeep_resumes_after_a_stop(spark, scratch):
