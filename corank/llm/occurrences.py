@@ -54,12 +54,15 @@ def _rows(names: list[str], bucket: np.ndarray, buckets: int, columns: list[np.n
 
 
 def deal(hashes: np.ndarray, keys: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The occurrences of one batch as rows of ``OCCURRENCES``."""
+    """The occurrences of one batch as rows of ``OCCURRENCES``.
+
+    They stay in the order given, so that equal keys lie together and compress well.
+    """
     order = np.argsort(hashes, kind="stable")
-    hashes, keys, places = hashes[order], keys[order], places[order].astype(np.int32)
-    same = hashes[1:] == hashes[:-1]
-    later = np.concatenate([[False], same])
-    repeated = later | np.concatenate([same, [False]])
+    same = hashes[order][1:] == hashes[order][:-1]
+    later, repeated = np.zeros((2, len(hashes)), bool)
+    later[order[1:][same]] = repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+    places = places.astype(np.int32)
     target = hashes.copy()
     target[later] = mix(keys[later].view(np.uint64) + places[later].astype(np.uint64))
     places = np.where(repeated, places | _KNOWN, places)
