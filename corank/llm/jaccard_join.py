@@ -247,7 +247,7 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     ``docs`` is read more than once and must keep its order, as a written table does.
     Texts without words are kept.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
-    extra = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_row")))
-    return numbered.join(broadcast_if_small(extra, extra.count()), "_row", "left_anti").drop("_row")
+    numbered = docs.withColumn("_document_row", F.monotonically_increasing_id())
+    groups = near_duplicates(numbered.select(F.col("_document_row").alias("doc_id"), "text"))
+    extra = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_document_row")))
+    return numbered.join(broadcast_if_small(extra, extra.count()), "_document_row", "left_anti").drop("_document_row")

@@ -91,10 +91,14 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
 def text_statistics(docs: DataFrame) -> DataFrame:
     """All columns of ``docs`` with counts of words, symbols and repetition; 0 for null texts.
 
+    Input columns with the names of these counts are replaced.
+
     ``n_repeat_words`` counts the words in three-word windows that occur at least twice
     in the text. Windows are hashed and sorted with their places; only texts in which
     some hash repeats are sorted at all.
     """
+    made = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    docs = docs.drop(*made)
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
     split = docs.withColumn("_words", words(F.col("text"))).withColumn("_lines", lines)

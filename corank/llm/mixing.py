@@ -115,7 +115,8 @@ def mix(
     starts = starts.alias("a").join(
         targets.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source"))
     ).select(
-        F.col("a.source").alias("_source"), F.col("_slice").alias("_in"), "start", "turn", "source_size", "target"
+        F.col("a.source").alias("_source"), F.col("_slice").alias("_in"), F.col("start").alias("_start"),
+        F.col("turn").alias("_turn"), "source_size", "target",
     )
     starts = broadcast_if_small(starts, slices.count())
     within = (
@@ -124,7 +125,7 @@ def mix(
     placed = (
         sized.withColumn("_before", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_in")))
-        .withColumn("_before", F.col("_before") + F.col("start"))
+        .withColumn("_before", F.col("_before") + F.col("_start"))
     )
 
     def take(turn: Column) -> Column:
@@ -132,7 +133,7 @@ def mix(
         share = F.try_divide(begin.cast("double"), F.col("target"))
         time = F.lit(None).cast("double")
         for i, schedule in enumerate(schedules):
-            time = F.when(F.col("turn") % len(schedules) == i, demand_time(share, schedule)).otherwise(time)
+            time = F.when(F.col("_turn") % len(schedules) == i, demand_time(share, schedule)).otherwise(time)
         words = F.least(F.round("target").cast("long") - begin, F.col("size"))
         return F.struct(words.alias("words"), time.alias("position"))
 

@@ -30,6 +30,8 @@ SEQUENCE_LENGTH = 1024
 END_ID = 2
 # Pieces packed together in one task; a group wastes at most about one sequence.
 GROUP_PIECES = 10_000
+# How many of the least filled sequences the search tries to empty before it gives up.
+DONORS = 10
 # Distinct words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
 
@@ -180,25 +182,56 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def search(bins: list[list[int]], free: list[int], sizes: list[int], capacity: int) -> None:
-    """Empty the least filled bins by moves and exchanges, as long as one can be emptied.
+    """Exchange and move pieces between underfull bins until no more bins become empty.
 
-    Every step moves tokens from the donor to a fuller bin, so the sum of squared
-    fills grows and the search ends. It stops at the smallest possible number of
-    bins, or when a donor cannot be emptied.
+    Every step moves tokens to a fuller bin, so the sum of squared fills grows and the
+    search ends. First bins are filled to the brim, which gathers the free places in few
+    bins; then the least filled ones are emptied into the rest. It stops at the smallest
+    possible number of bins, or when none of the ``DONORS`` least filled can be emptied.
     """
     used = sum(map(bool, bins))
     fewest = -(-sum(sizes) // capacity)
     while used > fewest:
-        donor = max((b for b in range(len(bins)) if bins[b]), key=free.__getitem__)
-        others = [b for b in range(len(bins)) if b != donor and bins[b] and free[b]]
-        others.sort(key=free.__getitem__)
-        while bins[donor] and any([improve(donor, b, bins, free, sizes) for b in others]):
-            pass
-        if bins[donor]:
+        fill_up(bins, free, sizes)
+        open_bins = sorted((b for b in range(len(bins)) if bins[b] and free[b]), key=free.__getitem__)
+        for donor in open_bins[: -DONORS - 1 : -1]:
+            while bins[donor] and any([improve(donor, b, bins, free, sizes) for b in open_bins if b != donor]):
+                pass
+            if not bins[donor]:
+                break
+        else:
             return
         used -= 1
 
 
+def fill_up(bins: list[list[int]], free: list[int], sizes: list[int]) -> None:
+    """Exchange one or two pieces of a bin for a larger one that fills it exactly.
+
+    The larger piece comes from a bin with at least as many free places.
+    """
+    open_bins = sorted((b for b in range(len(bins)) if bins[b] and free[b]), key=free.__getitem__)
+    owner = {item: b for b in open_bins for item in bins[b]}
+    by_size: dict[int, set[int]] = {}
+    for item in owner:
+        by_size.setdefault(sizes[item], set()).add(item)
+    for target in open_bins:
+        own, room = bins[target], free[target]
+        groups = [(a,) for a in own] + [(a, b) for i, a in enumerate(own) for b in own[i + 1 :]]
+        for group in groups:
+            fitting = by_size.get(room + sum(sizes[i] for i in group), ())
+            item = next((i for i in fitting if owner[i] != target and free[owner[i]] >= room), None)
+            if item is not None:
+                giver = owner[item]
+                bins[target] = [i for i in own if i not in group] + [item]
+                bins[giver] = [i for i in bins[giver] if i != item] + list(group)
+                owner |= dict.fromkeys(group, giver)
+                free[giver] += room
+                free[target] = 0
+                for i in bins[target]:  # a full bin takes no more part
+                    by_size[sizes[i]].discard(i)
+                break
+
+
 def improve(donor: int, other: int, bins: list[list[int]], free: list[int], sizes: list[int]) -> bool:
     """Take the step that fills ``other`` most from ``donor``; False if there is none."""
     room = free[other]

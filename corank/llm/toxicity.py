@@ -42,8 +42,8 @@ class Severity(NamedTuple):
 
     def grade_chances(self, score: np.ndarray) -> np.ndarray:
         """For each score, the chances that the grade is at least 1, 2 and so on."""
-        raw = np.clip(np.asarray(score)[:, None] - np.array(self.thresholds), -500, 500)
-        return 1 / (1 + np.exp(-raw))
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(np.array(self.thresholds) - np.asarray(score)[:, None]))
 
 
 class WordWeights(dict):
