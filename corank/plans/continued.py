@@ -8,6 +8,7 @@ adjacency lines are not read again, so lines that arrive meanwhile change nothin
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corank.operators import graph as g
 from corank.plans.pagerank import (
@@ -83,20 +84,47 @@ def continue_pagerank_job(spark: SparkSession, state_dir: str, ranking_path: str
     return write_ranking(continue_run(spark, state_dir), ranking_path)
 
 
+def begin_run(
+    pages: DataFrame, edges: DataFrame, links: DataFrame, state_dir: str, stop_after: int = g.ITERATIONS
+) -> None:
+    """Write a new run of ten steps over a graph, and do its first steps.
+
+    ``links`` has each page's list of links. An attempt that broke off before its first
+    state was whole may have left files in ``state_dir``; they are passed over.
+    """
+    spark = pages.sparkSession
+    n_pages = pages.count()
+    if not path_exists(spark, f"{state_dir.rstrip('/')}/run"):
+        write_run(spark, state_dir, n_pages, g.ITERATIONS, g.DAMPING)
+    links = keep(links.select("page", "links"))
+    try:
+        fixed_iteration_ranks(
+            pages, edges, stop_after, n_pages=n_pages,
+            on_step=lambda step, ranks: write_rank_state(
+                attach_links(ranks, links), free_path(spark, state_dir, step)
+            ),
+        )
+    finally:
+        links.unpersist()
+
+
 def start_run(spark: SparkSession, base_dir: str, state_dir: str, stop_after: int) -> None:
     """Begin a run over ``adjacency_lines`` and stop it after so many steps."""
     parsed = load_graph(spark, base_dir)
     with parsed.held():
-        n_pages = parsed.pages.count()
-        write_run(spark, state_dir, n_pages, g.ITERATIONS, g.DAMPING)
-        links = keep(parsed.adjacency().select("page", "links"))
-        try:
-            fixed_iteration_ranks(
-                parsed.pages, parsed.edges, stop_after, n_pages=n_pages,
-                on_step=lambda step, ranks: write_rank_state(attach_links(ranks, links), state_path(state_dir, step)),
-            )
-        finally:
-            links.unpersist()
+        begin_run(parsed.pages, parsed.edges, parsed.adjacency(), state_dir, stop_after)
+
+
+def written_states(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``step``, ``page``, ``rank``, ``links``, ``n_pages`` of all complete states of a run."""
+    run = spark.read.parquet(f"{state_dir.rstrip('/')}/run").first()
+    states = spark.createDataFrame([], "step int, page string, rank double, links array<string>")
+    for step in range(run.iterations + 1):
+        path = complete_path(spark, state_dir, step)
+        if path is not None:
+            state = read_rank_state_file(spark, path).select(F.lit(step).alias("step"), "page", "rank", "links")
+            states = states.unionByName(state)
+    return states.withColumn("n_pages", F.lit(run.n_pages).cast("long"))
 
 
 def pagerank_continue_run(spark: SparkSession, base_dir: str, stops: tuple[int, ...] = STOPS) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corank.plans.continued import begin_run, complete_path, continue_run, written_states
 from corank.plans.pagerank import fixed_iteration_ranks
 from corank.session import scratch_path
 from corank.sources.adjacency import (
@@ -24,6 +25,7 @@ from corank.sources.adjacency import (
     link_occurrences,
     quarantine,
 )
+from corank.sources.sinks import path_exists
 from corank.sources.tables import read_table
 from corank.streaming.sinks import (
     BATCH_COLUMN,
@@ -39,6 +41,7 @@ DECLARATION_SCHEMA = "line_id bigint, page string, links array<string>, bucket i
 PAGE_BUCKETS = 256
 PAGE_SCHEMA = "page string, links array<string>, n_links bigint"
 QUARANTINE_SCHEMA = "line_id bigint, file_path string, reason string"
+STATE_SCHEMA = "step int, page string, rank double, links array<string>, n_pages bigint"
 RANK_SCHEMA = "page string, rank double"
 
 
@@ -53,12 +56,15 @@ class AdjacencyUpkeep:
     """The ``foreachBatch`` function that merges new lines into the page table under ``root``.
 
     With ``rank=True`` it also rewrites the ranks of the current graph after
-    every batch (ten steps from rank 1 over all declarations so far).
+    every batch (ten steps from rank 1 over all declarations so far). With
+    ``states=True`` such a refresh writes its state after every step, and goes on from
+    the last whole one when its batch is repeated after a stop.
     """
 
-    def __init__(self, root: str, rank: bool = False):
+    def __init__(self, root: str, rank: bool = False, states: bool = False):
         self.root = root.rstrip("/")
         self.rank = rank
+        self.states = states
 
     @property
     def declarations(self) -> str:
@@ -96,12 +102,27 @@ class AdjacencyUpkeep:
             write_batch(adjacency_table(touched), self.pages, batch_id)
         finally:
             classified.unpersist()
+        if self.states:
+            self.refresh_states(current, batch_id)
         if self.rank:
             ranks = fixed_iteration_ranks(
                 current.select("page").distinct(), link_occurrences(current).select("src", "dst")
             )
             write_batch(ranks, self.ranks, batch_id)
 
+    def states_path(self, batch_id: int) -> str:
+        """The folder of the refresh after a batch."""
+        return f"{self.root}/states/{BATCH_COLUMN}={batch_id}"
+
+    def refresh_states(self, current: DataFrame, batch_id: int) -> None:
+        """Rank the whole graph so far, or finish the refresh that this batch began before."""
+        spark, path = current.sparkSession, self.states_path(batch_id)
+        if complete_path(spark, path, 0) is not None:
+            continue_run(spark, path)
+        else:
+            edges = link_occurrences(current).select("src", "dst")
+            begin_run(current.select("page").distinct(), edges, adjacency_table(current), path)
+
     def page_table(self, spark: SparkSession) -> DataFrame:
         """The current page table: the latest rebuilt row of every page."""
         return latest_rows(read_batches(spark, self.pages, PAGE_SCHEMA), ["page"])
@@ -109,6 +130,15 @@ class AdjacencyUpkeep:
     def quarantined(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.quarantine, QUARANTINE_SCHEMA).drop(BATCH_COLUMN)
 
+    def current_states(self, spark: SparkSession) -> DataFrame:
+        """``step``, ``page``, ``rank``, ``links``, ``n_pages`` of the latest refresh."""
+        batch = 0
+        while path_exists(spark, self.states_path(batch + 1)):
+            batch += 1
+        if not path_exists(spark, self.states_path(batch)):
+            return spark.createDataFrame([], STATE_SCHEMA)
+        return written_states(spark, self.states_path(batch))
+
     def current_ranks(self, spark: SparkSession) -> DataFrame:
         """The ranks written after the latest batch."""
         ranks = read_batches(spark, self.ranks, RANK_SCHEMA)
@@ -138,3 +168,11 @@ def stream_pagerank_on_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     upkeep = AdjacencyUpkeep(f"{root}/tables", rank=True)
     run_adjacency_upkeep(adjacency_stream(spark, base_dir), upkeep, f"{root}/checkpoint")
     return upkeep.current_ranks(spark)
+
+
+def stream_rank_state_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``step``, ``page``, ``rank``, ``links``, ``n_pages``: every state of the refresh over all lines."""
+    root = scratch_path(spark, "rank-state-snapshots")
+    upkeep = AdjacencyUpkeep(f"{root}/tables", states=True)
+    run_adjacency_upkeep(adjacency_stream(spark, base_dir), upkeep, f"{root}/checkpoint")
+    return upkeep.current_states(spark)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 
 from corank.operators.words import remove_stopwords, tokenize, word_counts
+from corank.plans import continued
 from corank.plans.pagerank import pagerank_ranks, parse_graph
 from corank.sources.adjacency import adjacency_from_lines
 from corank.sources.stopwords import fixed_word_list
@@ -157,3 +159,30 @@ def test_adjacency_upkeep_resumes_after_a_stop(spark, scratch):
     run_adjacency_upkeep(stream(), upkeep, f"{scratch}/ck")
     table = {r.page: (r.links, r.n_links) for r in upkeep.page_table(spark).collect()}
     assert table == {"A": (["B", "C", "B"], 3), "B": (["A", "C"], 2), "C": (["A"], 1)}
+
+
+def test_stopped_refresh_goes_on_from_its_last_state(spark, scratch, monkeypatch):
+    # Made-up lines for the test; the write of the fourth step's state fails once.
+    rows = [(1, "f", "A\tB\tC", T0), (2, "f", "B\tA", T0), (3, "f", "C\tA\tX", T0), (9, "f", " bad", T0)]
+    lines = spark.createDataFrame(rows, ADJ_SCHEMA)
+    upkeep = AdjacencyUpkeep(f"{scratch}/tables", states=True)
+    write, written = continued.write_rank_state, []
+
+    def fail_once(state, path):
+        if "step=4" in path and len(written) == 4:
+            written.append(None)
+            raise OSError("stopped")
+        written.append(path.rpartition("=")[2])
+        write(state, path)
+
+    monkeypatch.setattr(continued, "write_rank_state", fail_once)
+    with pytest.raises(OSError):
+        upkeep(lines, 0)
+    upkeep(lines, 0)
+    assert written == ["0", "1", "2", "3", None, *map(str, range(4, 11))]
+    states = upkeep.current_states(spark).collect()
+    assert {(r.step, r.page) for r in states} == {(s, p) for s in range(11) for p in "ABCX"} - {(0, "X")}
+    assert {r.n_pages for r in states} == {3} and {tuple(r.links) for r in states if r.page == "X"} == {()}
+    ranks = {r.page: r.rank for r in pagerank_ranks(parse_graph(lines)).collect()}
+    assert all(abs(r.rank - ranks[r.page]) < 1e-12 for r in states if r.step == 10)
+    assert upkeep.quarantined(spark).count() == 1
