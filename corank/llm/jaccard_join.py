@@ -156,7 +156,8 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     """Enough links between similar sets to connect all that are connected: a, b: step 3."""
     held = sets.select("set", F.explode("prefix").alias("shingle"))
     first = held.groupBy("shingle").agg(F.min("set").alias("first"))
-    near = connected_components(held.join(first, "shingle").select(F.col("set").alias("a"), F.col("first").alias("b")).distinct())
+    meeting = held.join(first, "shingle").select(F.col("set").alias("a"), F.col("first").alias("b"))
+    near = connected_components(meeting.distinct())
     sizes = near.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     # Small components share groups; large ones are cut by the first shared shingle.
     shared = F.pmod(F.xxhash64("component"), F.lit(max(1, sets.count() // GROUP_SETS)))
@@ -215,7 +216,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 sets.append(None if data is None else xxhash.xxh3_64_intdigest(data) - 2**63)
                 kept.append(data)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(kept, pa.binary())],
+                [
+                    batch.column("doc_id"), pa.array(sizes, pa.int64()),
+                    pa.array(sets, pa.int64()), pa.array(kept, pa.binary()),
+                ],
                 ["doc_id", "n_shingles", "set", "shingles"],
             )
 
@@ -249,5 +253,6 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     """
     numbered = docs.withColumn("_document_row", F.monotonically_increasing_id())
     groups = near_duplicates(numbered.select(F.col("_document_row").alias("doc_id"), "text"))
-    extra = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_document_row")))
+    extra = groups.where(F.col("doc_id") != F.col("component_id"))
+    extra = materialize(extra.select(F.col("doc_id").alias("_document_row")))
     return numbered.join(broadcast_if_small(extra, extra.count()), "_document_row", "left_anti").drop("_document_row")

@@ -103,7 +103,11 @@ def word_counts(docs: DataFrame, parts: int) -> DataFrame:
             for part, words in found.items():
                 counts = [0] * len(words) if part is None else list(words.values())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(words, pa.binary()), pa.array([part] * len(words), pa.int32()), pa.array(counts, pa.int64())],
+                    [
+                        pa.array(words, pa.binary()),
+                        pa.array([part] * len(words), pa.int32()),
+                        pa.array(counts, pa.int64()),
+                    ],
                     ["word", "part", "count"],
                 )
             found.clear()
@@ -116,8 +120,9 @@ def word_counts(docs: DataFrame, parts: int) -> DataFrame:
         yield from flush()
 
     counted = as_bytes(docs, "part").mapInArrow(count, "word binary, part int, count long")
-    sums = [F.coalesce(F.sum(F.when(F.col("part") == k, F.col("count"))), F.lit(0)).alias(f"in{k}") for k in range(parts)]
-    return counted.groupBy("word").agg(*sums).select("word", F.array(*(f"in{k}" for k in range(parts))).alias("counts"))
+    sums = [F.sum(F.when(F.col("part") == k, F.col("count"))) for k in range(parts)]
+    counts = F.array(*(F.coalesce(n, F.lit(0)) for n in sums))
+    return counted.groupBy("word").agg(counts.alias("counts"))
 
 
 def piece_scores(words: DataFrame, tokenizer_dir: str) -> dict[bytes, float]:
@@ -196,9 +201,8 @@ def corpus_parts(docs: DataFrame, column: str) -> DataFrame:
     """
     if column not in docs.columns:
         return docs.withColumn("part", F.when(F.col("training"), F.lit(0)))
-    common = (
-        docs.where("training").groupBy(column).count().orderBy(F.desc("count"), F.col(column)).limit(MOST_PARTS).collect()
-    )
+    sizes = docs.where("training").groupBy(column).count()
+    common = sizes.orderBy(F.desc("count"), F.col(column)).limit(MOST_PARTS).collect()
     part = F.lit(0)
     for number, row in enumerate(common):
         part = F.when(F.col(column).eqNullSafe(F.lit(row[0])), F.lit(number)).otherwise(part)
@@ -264,7 +268,8 @@ def score(docs: DataFrame, tokenizer_dir: str, parts: str = "lang") -> DataFrame
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("row"), batch.column("doc_id"), batch.column("training"),
-                    pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64()),
+                    pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
+                    pa.array(columns[2], pa.float64()),
                     pa.array(totals, pa.list_(pa.float64())),
                     pa.array(rare_words, pa.list_(pa.int64())), pa.array(rare_times, pa.list_(pa.int64())),
                 ],
@@ -303,7 +308,8 @@ def score(docs: DataFrame, tokenizer_dir: str, parts: str = "lang") -> DataFrame
         "row", "doc_id", "training", "n_tokens", "n_known", "base", "totals",
         F.inline(F.concat(F.array(own), F.arrays_zip("word", "n"))),
     )
-    rows = rows.withColumns({c: F.when(F.col("n").isNull(), F.col(c)) for c in ("n_tokens", "n_known", "base", "totals")})
+    looked_up_sums = ("n_tokens", "n_known", "base", "totals")
+    rows = rows.withColumns({c: F.when(F.col("n").isNull(), F.col(c)) for c in looked_up_sums})
     known_times = F.when(F.col("known"), F.col("n")).otherwise(0)
 
     def drawn(part: int) -> Column:
@@ -335,6 +341,7 @@ def score(docs: DataFrame, tokenizer_dir: str, parts: str = "lang") -> DataFrame
 
 def document_likelihood(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """log10 probability of every document, learned from the documents outside the held-out fold."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang", (fold(FOLDS) != 0).alias("training"))
+    training = (fold(FOLDS) != 0).alias("training")
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang", training)
     scored = score(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"])
     return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")

@@ -75,10 +75,11 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     common = F.array_intersect(F.transform("_own", lambda line: F.xxhash64(line)), F.col("_lines"))
     marked = joined.select(*kept, "_own", F.coalesce(common, F.array().cast("array<long>")).alias("_frequent"))
     removed = F.filter("_own", lambda line: F.array_contains("_frequent", F.xxhash64(line)))
-    stays = F.filter(
-        F.split("text", "\n"),
-        lambda line: ~F.array_contains("_frequent", F.xxhash64(F.element_at(F.concat(normal_lines(line), F.array(F.lit(""))), 1))),
-    )
+
+    def normal(line: Column) -> Column:
+        return F.coalesce(F.get(normal_lines(line), 0), F.lit(""))
+
+    stays = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_frequent", F.xxhash64(normal(line))))
     any_frequent = F.size("_frequent") > 0
     return marked.select(
         *kept,

@@ -75,14 +75,21 @@ def scan_documents(
     )
     # The rest after the last end of a file is closed by the file's length.
     after = F.coalesce(F.array_max("ends") + 1, F.col("start"))
-    rest = F.when(F.col("final") & (after < F.col("tokens")), F.array(F.col("tokens"))).otherwise(F.array().cast("array<long>"))
+    open_end = F.when(F.col("final") & (after < F.col("tokens")), F.array("tokens"))
+    rest = F.coalesce(open_end, F.array().cast("array<long>"))
     closed = found.join(stitched, ["path", "block"]).withColumn("all", F.concat("ends", rest))
-    return closed.select(
-        F.col("path").alias("file"), "document", "start", "ends", "tokens", F.posexplode("all").alias("place", "end")
-    ).select(
-        "file",
-        (F.col("document") + F.col("place")).alias("document"),
-        F.when(F.col("place") == 0, F.col("start")).otherwise(F.get("ends", F.col("place") - 1) + 1).alias("start"),
-        (F.col("end") - F.when(F.col("place") == 0, F.col("start")).otherwise(F.get("ends", F.col("place") - 1) + 1)).alias("n_tokens"),
-        (F.col("place") < F.size("ends")).alias("ended"),
+    # Within a block, each document starts after the end id before it.
+    own_start = F.when(F.col("place") == 0, F.col("start")).otherwise(F.get("ends", F.col("place") - 1) + 1)
+    return (
+        closed.select(
+            F.col("path").alias("file"), "document", "start", "ends", F.posexplode("all").alias("place", "end")
+        )
+        .withColumn("start", own_start)
+        .select(
+            "file",
+            (F.col("document") + F.col("place")).alias("document"),
+            "start",
+            (F.col("end") - F.col("start")).alias("n_tokens"),
+            (F.col("place") < F.size("ends")).alias("ended"),
+        )
     )

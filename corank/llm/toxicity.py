@@ -154,7 +154,9 @@ def fit(counts: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, steps: int =
         moments[0] = 0.9 * moments[0] + 0.1 * gradient
         moments[1] = 0.99 * moments[1] + 0.01 * gradient**2
         move = 0.05 * moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
-        weights, first, gaps = weights + move[: len(weights)], first + move[len(weights)], gaps + move[len(weights) + 1 :]
+        gaps = gaps + move[len(weights) + 1 :]
+        first = first + move[len(weights)]
+        weights = weights + move[: len(weights)]
     return weights / scale, first + np.concatenate([[0], np.cumsum(np.exp(gaps))])
 
 

@@ -32,20 +32,18 @@ NEIGHBOURS = 10
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """vec_id and embedding (as doubles) of vectors that can be compared.
+    """vec_id and embedding (as doubles) of vectors that can be compared, repeated rows once.
 
-    Null and zero vectors, vectors with null or non-finite components, and those of
-    another length than most are left out.
+    Null and zero vectors and vectors with null or non-finite components are left out.
     """
     real = F.col("embedding").cast("array<double>")
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    found = (
+    return (
         vectors.select(F.col("vec_id").cast("long").alias("vec_id"), real.alias("embedding"))
         .where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
         .where(~bad & F.exists("embedding", lambda x: x != 0))
+        .distinct()
     )
-    common = found.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return found.where(F.size("embedding") == (common.n if common else 0))
 
 
 def probes(cells: np.ndarray, count: int) -> np.ndarray:
@@ -100,14 +98,17 @@ def search(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS)
     """The nearest vectors found for each query: query_id, rank, vec_id, score.
 
     Both tables have vec_id and embedding. Vectors that cannot be compared take no
-    part. A query is never its own neighbour; ties go to the smaller vec_id. Where
+    part, nor do those with another number of components than most. A query is never its own neighbour; ties go to the smaller vec_id. Where
     there are fewer other vectors than asked for, all are returned. Of equal vectors
     only the first few ids can be neighbours, so no more are compared, and equal
     queries are searched once.
     """
     own = F.xxhash64("embedding")
-    indexed = usable(vectors).withColumn("same", own)
-    asked = usable(queries).withColumn("same", own)
+    indexed, asked = usable(vectors), usable(queries)
+    sizes = indexed.groupBy(F.size("embedding").alias("n")).count()
+    common = sizes.orderBy(F.desc("count"), "n").first()
+    alike = F.size("embedding") == (common.n if common else 0)
+    indexed, asked = (table.where(alike).withColumn("same", own) for table in (indexed, asked))
     first = F.row_number().over(Window.partitionBy("same").orderBy("vec_id"))
     indexed = indexed.withColumn("copy", first).where(F.col("copy") <= neighbours + 1)
     size = indexed.agg(
@@ -134,9 +135,8 @@ def search(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS)
 
     every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = indexed.select(
-        "vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), every_part.alias("part")
-    )
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    left = indexed.select("vec_id", "embedding", block.alias("block"), every_part.alias("part"))
     right = distinct.select(
         "same", "embedding", F.pmod("same", F.lit(parts)).cast("int").alias("part"), every_block.alias("block")
     )

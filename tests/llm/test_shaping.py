@@ -160,7 +160,8 @@ def test_vector_search_recall_and_ties(spark, medium_dir):
     by = {q: [(r["rank"], r.vec_id) for r in near if r.query_id == q] for q in (0, 29, 30, 34)}
     assert by[0] == [(k, k) for k in range(1, 11)] and by[29] == by[34] == [(k + 1, k) for k in range(10)] and not by[30]
     few = table.where("vec_id in (0, 1, 34)")
-    assert vector_search.search(few, few).count() == 6
+    assert vector_search.search(few.union(few), few).count() == 6
+    assert vector_search.search(few, table.where("vec_id = 35")).count() == 0
     assert vector_search.search(table.limit(0), table.limit(0)).count() == 0
 
 
