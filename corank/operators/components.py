@@ -42,7 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component.
     """
     given = materialize(edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()))
-    current = given.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    between = given.where(F.col("a") != F.col("b"))
+    current = between.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     before = None
     while True:
         current = materialize(_star(_star(current.distinct(), larger=True), larger=False))

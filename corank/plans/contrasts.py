@@ -62,7 +62,8 @@ def page_rank_changes(spark: SparkSession, base_dir: str, earlier: dt.datetime =
     joined = after.withColumnRenamed("rank", "rank_after").join(
         before.withColumnRenamed("rank", "rank_before"), "page", "left"
     )
-    return joined.select("page", "rank_before", "rank_after", (F.col("rank_after") / F.col("rank_before")).alias("growth"))
+    growth = F.col("rank_after") / F.col("rank_before")
+    return joined.select("page", "rank_before", "rank_after", growth.alias("growth"))
 
 
 def link_components(spark: SparkSession, base_dir: str) -> DataFrame:
