@@ -10,6 +10,10 @@ longer the prefix. Three steps use this to leave ever fewer documents:
    group keeps the union of its members' shingles; a document is compared with the
    members only if its overlap with the union is large enough.
 
+Near copies of one text nearly all come into one group. Those of a crowded group are
+first linked to a few of its members; sets linked this way are not compared with each
+other. What is left to compare is divided into tasks of bounded size.
+
 Equal sets are one from the second step on, so copies are never compared.
 """
 
@@ -20,7 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corank.llm.occurrences import OCCURRENCES, bucket_count, by_key, deal, home, repeats
@@ -31,8 +35,11 @@ from corank.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 80
-# Distinct sets compared in one task.
+# A task compares fewer than twice as many distinct sets, on average, with about as many visitors at most.
 GROUP_SETS = 1_000
+GROUP_VISITORS = 5_000
+# So many sets of a crowded group, on average, are compared with all others of it first.
+REPRESENTATIVES = 16
 
 
 def shingles(body: bytes | None) -> np.ndarray:
@@ -152,6 +159,48 @@ def link_group(members: pa.Table, visitors: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def divisions(size: Column) -> Column:
+    """Into how many tasks a group of this size is divided."""
+    return F.greatest(F.lit(1), F.floor(size / GROUP_SETS))
+
+
+def link_families(grouped: DataFrame) -> DataFrame:
+    """Links between sets of crowded groups and a few representatives of their group: a, b.
+
+    Sets without a link get new representatives as long as their group is crowded and
+    this links a tenth of them or more.
+    """
+    rest = grouped.select("group", "set", "shingles")
+    links = grouped.select(F.col("set").alias("a"), F.col("set").alias("b")).limit(0)
+    turn = 0
+    while True:
+        sizes = rest.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+        crowded = materialize(sizes.where(divisions(F.col("size")) > 1))
+        waiting = crowded.agg(F.sum("size")).first()[0]
+        if not waiting:
+            return links
+        crowd = rest.join(crowded, "group")
+        chosen = F.pmod(F.xxhash64("set", F.lit(turn)), F.col("size")) < REPRESENTATIVES
+        tasks = F.explode(F.sequence(F.lit(0).cast("long"), divisions(F.col("size")) - 1))
+        members = crowd.where(chosen).select("group", tasks.alias("task"), "set", "shingles")
+        visitors = crowd.select(
+            F.col("group").alias("visitor_group"),
+            F.pmod(F.xxhash64("set"), divisions(F.col("size"))).alias("visitor_task"),
+            F.col("set").alias("visitor_set"), F.col("shingles").alias("visitor_shingles"),
+        )
+        found = materialize(
+            members.groupBy("group", "task")
+            .cogroup(visitors.groupBy("visitor_group", "visitor_task"))
+            .applyInArrow(link_group, "a long, b long")
+        )
+        links = links.unionByName(found)
+        if 10 * found.count() < waiting:
+            return links
+        ends = found.select(F.col("a").alias("set")).union(found.select("b")).distinct()
+        rest = rest.join(ends, "set", "left_anti")
+        turn += 1
+
+
 def similar_sets(sets: DataFrame) -> DataFrame:
     """Enough links between similar sets to connect all that are connected: a, b: step 3."""
     held = sets.select("set", F.explode("prefix").alias("shingle"))
@@ -171,23 +220,53 @@ def similar_sets(sets: DataFrame) -> DataFrame:
             F.when(large, F.xxhash64("component", cut)).otherwise(shared).alias("group"),
         )
     )
-    union = grouped.select("group", F.explode("prefix").alias("shingle")).distinct()
-    visits = (
-        grouped.select("set", F.col("group").alias("own"), F.explode("prefix").alias("shingle"))
-        .join(union, "shingle")
-        .where(F.col("group") <= F.col("own"))
-        .select("set", "group")
+    links = link_families(grouped)
+    # The sets of a family are connected already; they leave their group for one of their own.
+    families = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("family"))
+    placed = grouped.select("set", "prefix", "group").join(families, "set", "left").withColumn(
+        "group", F.when(F.col("family").isNotNull(), F.xxhash64("group", "family")).otherwise(F.col("group"))
+    )
+    sizes = placed.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    placed = materialize(
+        placed.join(sizes, "group").select(
+            "set", "prefix", "group", "size", F.col("family").isNotNull().alias("connected"),
+            F.pmod(F.xxhash64("set"), divisions(F.col("size"))).alias("task"),
+        )
+    )
+    # Of two groups, the sets of the smaller one visit the larger one.
+    union = placed.select("group", "size", F.explode("prefix").alias("shingle")).distinct()
+    own = placed.select(
+        "set", "connected", "task", F.struct("size", "group").alias("own"), F.explode("prefix").alias("shingle")
+    )
+    other = F.struct("size", "group")
+    last = F.when(F.col("own") == other, F.col("task")).otherwise(divisions(F.col("size")) - 1)
+    visits = materialize(
+        own.join(union, "shingle")
+        .where((F.col("own") < other) | ((F.col("own") == other) & ~F.col("connected")))
+        .select("set", "group", last.alias("last"))
         .distinct()
+        .select("set", "group", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("task"))
     )
-    visitors = visits.join(grouped.select("set", "shingles"), "set").select(
-        *(F.col(c).alias(f"visitor_{c}") for c in ("group", "set", "shingles"))
+    shares = visits.groupBy("group", "task").agg(F.ceil(F.count(F.lit(1)) / GROUP_VISITORS).alias("shares"))
+    bodies = grouped.select("set", "shingles")
+    members = (
+        placed.select("set", "group", "task")
+        .join(shares, ["group", "task"])
+        .select("set", "group", "task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
+        .join(bodies, "set")
     )
-    return (
-        grouped.select("group", "set", "shingles")
-        .groupBy("group")
-        .cogroup(visitors.groupBy("visitor_group"))
+    visitors = (
+        visits.join(shares, ["group", "task"])
+        .withColumn("share", F.pmod(F.xxhash64("set", "task"), F.col("shares")))
+        .join(bodies, "set")
+        .select(*(F.col(c).alias(f"visitor_{c}") for c in ("group", "task", "share", "set", "shingles")))
+    )
+    compared = (
+        members.groupBy("group", "task", "share")
+        .cogroup(visitors.groupBy("visitor_group", "visitor_task", "visitor_share"))
         .applyInArrow(link_group, "a long, b long")
     )
+    return compared.unionByName(links)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

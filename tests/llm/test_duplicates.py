@@ -103,6 +103,29 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, group_sets):
     assert sorted(group[i] for i in kept) == sorted(set(group))
 
 
+def test_large_families_are_compared_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jj, "GROUP_SETS", 20)
+    monkeypatch.setattr(jj, "GROUP_VISITORS", 40, raising=False)
+    compare = jj.link_group
+
+    def bounded(members, visitors):
+        if members.num_rows > 80 or visitors.num_rows > 160:
+            raise ValueError(f"{members.num_rows} sets and {visitors.num_rows} visitors in one task")
+        return compare(members, visitors)
+
+    monkeypatch.setattr(jj, "link_group", bounded)
+    texts = []
+    for i in range(600):  # copies of one text, the last ones only similar to some of the others
+        words = prose(1, 150).split()
+        for k in range(1 + i % 3 if i < 500 else 3 + i % 4):
+            words[(k * 31 + i * 7) % len(words)] = f"new{i}x{k}"
+        texts.append(" ".join(words))
+    _, group = brute_components(texts)
+    assert 1 < len(set(group)) < 200
+    found = {r.doc_id: r.component_id for r in jj.near_duplicates(documents(spark, texts)).collect()}
+    assert found == dict(enumerate(group))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert jj.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
     same = documents(spark, ["same words here"])
