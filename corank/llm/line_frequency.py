@@ -2,7 +2,7 @@
 
 Menus, notices and templates repeat over a host's pages. Lines are normalised and
 hashed, and each host's distinct documents are counted per line; copies of a document
-count once. A line over the host's limit is removed, and a document that loses most
+count once. A line over the limit is removed, and a document that loses most
 of its words is rejected. All work is done by SQL functions.
 """
 
@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from corank.session import broadcast_if_small
 from corank.sources.tables import read_table
 
-# A line is removed if more distinct documents of its host hold it than the larger of
-# this number and this share of the host's documents. By the share, a host has at most
-# 1 / LINE_SHARE times as many such lines as a document has lines on average.
+# A line is removed if more distinct documents of its host hold it, however large the host.
 LINE_DOCUMENTS = 20
-LINE_SHARE = 0.01
+# Up to so many such lines of a host are looked up as one list; more are joined line by line.
+LISTED_LINES = 1_000
 # A document is rejected if more than this share of its words is removed.
 DEPLETED_SHARE = 0.5
 
@@ -38,25 +37,19 @@ def normal_lines(text: Column) -> Column:
     return F.array_remove(F.transform(F.split(flat, "\n"), F.trim), "")
 
 
-def frequent_lines(docs: DataFrame, host: str) -> DataFrame:
-    """Per host (null included), the hashes of the lines over its limit: host, lines."""
+def distinct_texts(docs: DataFrame, host: str) -> DataFrame:
+    """Every distinct text of a host (null included) with the hashes of its lines: host, copy, lines."""
     hashes = F.array_distinct(F.transform(normal_lines(F.col("text")), lambda line: F.xxhash64(line)))
-    distinct = docs.select(
+    return docs.select(
         F.col(host).alias("host"), F.xxhash64("text").alias("copy"), hashes.alias("lines")
     ).dropDuplicates(["host", "copy"])
-    # The null line stands for the document itself, so one count gives lines and documents.
-    held = distinct.select("host", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line"))
-    counts = held.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-    lines = counts.where(F.col("line").isNotNull() & (F.col("documents") > LINE_DOCUMENTS))
-    sizes = counts.where(F.col("line").isNull()).select(
-        F.col("host").alias("of"), (F.col("documents") * LINE_SHARE).alias("limit")
-    )
-    return (
-        lines.join(sizes, F.col("host").eqNullSafe(F.col("of")))
-        .where(F.col("documents") > F.col("limit"))
-        .groupBy("host")
-        .agg(F.collect_list("line").alias("lines"))
-    )
+
+
+def frequent_lines(texts: DataFrame) -> DataFrame:
+    """The hashes of the lines that are over the limit on a host: _host, _line."""
+    held = texts.select(F.col("host").alias("_host"), F.explode("lines").alias("_line"))
+    counts = held.groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("documents"))
+    return counts.where(F.col("documents") > LINE_DOCUMENTS).select("_host", "_line")
 
 
 def remove_frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -66,12 +59,29 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     lines and are not depleted. Repeated rows count as one document of their host and
     get the same result. Input columns of these names are replaced.
     """
-    made = ("clean_text", "n_words", "n_removed", "depleted", "_own", "_frequent", "_host")
+    made = ("clean_text", "n_words", "n_removed", "depleted", "_own", "_frequent", "_host", "_text", "_copy", "_lines")
     kept = [c for c in docs.columns if c not in made]
-    hosts = frequent_lines(docs, host).select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
-    hosts = broadcast_if_small(hosts, hosts.agg(F.coalesce(F.sum(F.size("_lines")), F.lit(0))).first()[0])
-    own = docs.select(*kept, normal_lines(F.col("text")).alias("_own"))
-    joined = own.join(hosts, F.col(host).eqNullSafe(F.col("_host")), "left")
+    texts = distinct_texts(docs, host)
+    frequent = frequent_lines(texts)
+    per_host = frequent.groupBy("_host").agg(F.count(F.lit(1)).alias("lines"))
+    total, most = per_host.agg(F.sum("lines"), F.max("lines")).first()
+    own = docs.select(*kept, F.xxhash64("text").alias("_text"), normal_lines(F.col("text")).alias("_own"))
+    same_host = F.col(host).eqNullSafe(F.col("_host"))
+    listed = F.collect_list("_line").alias("_lines")
+    if (most or 0) <= LISTED_LINES:
+        hosts = frequent.groupBy("_host").agg(listed)
+        joined = own.join(broadcast_if_small(hosts, total or 0), same_host, "left")
+    else:
+        held = texts.select("host", "copy", F.explode("lines").alias("line"))
+        found = (
+            held.join(
+                broadcast_if_small(frequent, total),
+                F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line")),
+            )
+            .groupBy("_host", F.col("copy").alias("_copy"))
+            .agg(listed)
+        )
+        joined = own.join(found, same_host & (F.col("_text") == F.col("_copy")), "left")
     common = F.array_intersect(F.transform("_own", lambda line: F.xxhash64(line)), F.col("_lines"))
     marked = joined.select(*kept, "_own", F.coalesce(common, F.array().cast("array<long>")).alias("_frequent"))
     removed = F.filter("_own", lambda line: F.array_contains("_frequent", F.xxhash64(line)))

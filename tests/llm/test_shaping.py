@@ -121,6 +121,19 @@ def test_line_rule_and_statistics(spark):
     assert lf.remove_frequent_lines(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("listed_lines", [1000, 0])
+def test_lines_are_frequent_by_count_on_large_hosts(spark, monkeypatch, listed_lines):
+    monkeypatch.setattr(lf, "LISTED_LINES", listed_lines, raising=False)
+    notice, rare = "All rights reserved\n", "See you soon\n"
+    texts = [(notice if i < 25 else rare if i < 45 else "") + f"text {i} has words of its own" for i in range(3000)]
+    for source in ("a", None):
+        docs = documents(spark, texts, ("a",)).withColumn("source", F.lit(source).cast("string"))
+        rows = {r.doc_id: r for r in lf.remove_frequent_lines(docs).collect()}
+        assert len(rows) == len(texts)
+        assert all(r.n_removed == (3 if i < 25 else 0) for i, r in rows.items())
+        assert all(r.clean_text == texts[i].removeprefix(notice) for i, r in rows.items())
+
+
 @pytest.mark.parametrize("block_bytes", [2, 6, 4096])
 def test_token_files_are_stitched_across_blocks(spark, scratch, block_bytes):
     rng = np.random.default_rng(1)
