@@ -36,7 +36,6 @@ from corank.sources.tables import read_table
 
 FOLDS = 10
 VOCABULARY = "byte_bpe_50k.tiktoken"
-LONGEST_PIECE = 12
 # Words with at least 1 / FREQUENT_WORDS of all tokens are looked up in every task; there
 # cannot be more of them than this. All others are joined.
 FREQUENT_WORDS = 200_000
@@ -169,7 +168,7 @@ def piece_scores(words: DataFrame, tokenizer_dir: str) -> dict[bytes, float]:
     prior = 1 / np.arange(10, len(uses) + 10)
     uses += prior / prior.sum() * len(uses)
     scores = np.log(uses / uses.sum()).tolist()
-    return {piece: s for piece, s in zip(pieces, scores) if len(piece) <= LONGEST_PIECE} | {END: scores[-1]}
+    return dict(zip(pieces, scores)) | {END: scores[-1]}
 
 
 def spelling(words: list[bytes], scores: dict[bytes, float]) -> np.ndarray:
@@ -180,13 +179,14 @@ def spelling(words: list[bytes], scores: dict[bytes, float]) -> np.ndarray:
     result = np.empty(len(words))
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     get, never = scores.get, -math.inf
+    sizes = sorted({len(piece) for piece in scores if piece != END})
     for length in np.unique(lengths).tolist():
         rows = np.flatnonzero(lengths == length)
         same = [b" " + words[r] for r in rows]
         forward = np.full((length + 2, len(rows)), never)
         forward[0] = 0.0
         for end in range(1, length + 2):
-            for start in range(max(0, end - LONGEST_PIECE), end):
+            for start in (end - size for size in sizes if size <= end):
                 piece = np.array([get(w[start:end], never) for w in same])
                 forward[end] = np.logaddexp(forward[end], forward[start] + piece)
         result[rows] = forward[-1] + scores[END]

@@ -82,6 +82,12 @@ def test_spelling_sums_over_all_segmentations():
     assert ll.spelling(words, pieces) == pytest.approx([brute(w) for w in words])
 
 
+def test_spelling_uses_pieces_of_any_length():
+    pieces = {b" international": math.log(0.5), b"-" * 64: math.log(0.25), ll.END: math.log(0.25)}
+    words = [b"international", b"international" + b"-" * 128]
+    assert ll.spelling(words, pieces) == pytest.approx([math.log(0.5 * 0.25), math.log(0.5 * 0.25**3)])
+
+
 def test_likelihood_of_documents(spark, monkeypatch):
     monkeypatch.setattr(ll, "FREQUENT_WORDS", 20)
     texts = [*(prose(i, 50).upper() for i in range(30)), *ODD_TEXTS]
