@@ -41,7 +41,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 FREQUENT_WORDS = 200_000
 # Distinct words a task counts before it hands them on.
 COUNTED_WORDS = 1_000_000
-# Parts of the corpus whose words are weighed on their own.
+# Parts of the corpus whose words are weighed on their own; what is left is one more part.
 MOST_PARTS = 8
 # So many words must a document have before its own wording weighs as much as the corpus.
 URN = 1600.0
@@ -196,14 +196,14 @@ def spelling(words: list[bytes], scores: dict[bytes, float]) -> np.ndarray:
 def corpus_parts(docs: DataFrame, column: str) -> DataFrame:
     """``docs`` with ``part``: the number of a training document's value of ``column``, null for others.
 
-    The ``MOST_PARTS`` most frequent values have parts of their own; all others are in
-    the first part, as is everything where there is no such column.
+    The ``MOST_PARTS`` most frequent values have parts of their own, and all others share
+    one more. Where there is no such column, everything is in one part.
     """
     if column not in docs.columns:
         return docs.withColumn("part", F.when(F.col("training"), F.lit(0)))
     sizes = docs.where("training").groupBy(column).count()
     common = sizes.orderBy(F.desc("count"), F.col(column)).limit(MOST_PARTS).collect()
-    part = F.lit(0)
+    part = F.lit(len(common))
     for number, row in enumerate(common):
         part = F.when(F.col(column).eqNullSafe(F.lit(row[0])), F.lit(number)).otherwise(part)
     return docs.withColumn("part", F.when(F.col("training"), part))

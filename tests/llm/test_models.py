@@ -88,6 +88,13 @@ def test_spelling_uses_pieces_of_any_length():
     assert ll.spelling(words, pieces) == pytest.approx([math.log(0.5 * 0.25), math.log(0.5 * 0.25**3)])
 
 
+def test_rare_languages_have_a_part_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(ll, "MOST_PARTS", 2)
+    docs = spark.createDataFrame([(lang, True) for lang in "aaaabbbccd"], "lang string, training boolean")
+    found = {(r.lang, r.part) for r in ll.corpus_parts(docs, "lang").collect()}
+    assert found == {("a", 0), ("b", 1), ("c", 2), ("d", 2)}
+
+
 def test_likelihood_of_documents(spark, monkeypatch):
     monkeypatch.setattr(ll, "FREQUENT_WORDS", 20)
     texts = [*(prose(i, 50).upper() for i in range(30)), *ODD_TEXTS]
