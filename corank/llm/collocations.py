@@ -14,10 +14,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corank.llm.words import mix, window_hashes, word_hashes
+from corank.llm.words import mix, span_hashes, window_hashes
 from corank.session import materialize
 from corank.sources.tables import read_table
 
@@ -33,7 +34,7 @@ SLACK = 4
 # Runs that a summary has to take in, on average, and runs that a task hashes before it hands them on.
 PARTITION_RUNS = 1 << 24
 TASK_RUNS = 6_000_000
-# Text that is cut into words at a time.
+# Text whose words are found together.
 CHUNK_BYTES = 8 << 20
 # The filter has at most 2 ** FILTER_BITS bits (64 MB), whatever the corpus.
 FILTER_BITS = 29
@@ -42,37 +43,47 @@ COMMON = 100_000
 
 # A byte that no text contains marks where a piece of text ends.
 _EDGE = b"\xff"
-_FOLD = bytes(0xFF if c in b".,;:!?\n\x0b\x0c\r" else c for c in bytes(range(256)).lower())
+_FOLD = bytes(0xFF if c in b".,;:!?\n\x0b\x0c\r" else 0x20 if c == 9 else c for c in bytes(range(256)).lower())
 
 
-def pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
-    """Lower-case words of a language, with ``_EDGE`` between pieces of text, about ``CHUNK_BYTES`` at a time."""
-    texts: dict[str, list[bytes]] = {}
+def texts(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Lower-case texts of a language, with ``_EDGE`` between pieces, about ``CHUNK_BYTES`` at a time."""
+    held: dict[str, list[bytes]] = {}
     sizes: dict[str, int] = {}
-
-    def words(lang: str) -> list[bytes]:
-        sizes.pop(lang)
-        return _EDGE.join(texts.pop(lang)).replace(_EDGE, b" \xff ").split()
-
     for lang, body in zip(batch.column("lang").to_pylist(), batch.column("body")):
         if text := body.as_py():
-            texts.setdefault(lang, []).append(text.translate(_FOLD))
+            held.setdefault(lang, []).append(text.translate(_FOLD))
             sizes[lang] = sizes.get(lang, 0) + len(text)
             if sizes[lang] >= CHUNK_BYTES:
-                yield lang, words(lang)
-    for lang in list(texts):
-        yield lang, words(lang)
+                yield lang, _EDGE.join(held.pop(lang))
+                del sizes[lang]
+    for lang, parts in held.items():
+        yield lang, _EDGE.join(parts)
+
+
+class Runs:
+    """The runs of words within the pieces of a text, by the places of their first words."""
+
+    def __init__(self, lang: str, data: bytes):
+        self.data = data
+        values = np.frombuffer(_EDGE + data + _EDGE, np.uint8)
+        inside = (values != 0x20) & (values != 0xFF)
+        turns = np.flatnonzero(inside[1:] != inside[:-1])
+        self.starts, self.ends = turns[::2], turns[1::2]
+        self.piece = np.cumsum(values == 0xFF, dtype=np.int32)[self.starts]
+        language = np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+        self.words = mix(span_hashes(data, self.starts, self.ends) + language)
 
+    def hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of all runs of ``length`` words."""
+        last = len(self.piece) - length + 1
+        places = np.flatnonzero(self.piece[:last] == self.piece[length - 1 :]) if last > 0 else np.empty(0, np.int64)
+        return places, window_hashes(self.words, length)[places]
 
-def runs(lang: str, words: list[bytes], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Length, places and hashes of all runs of words within pieces."""
-    hashes = word_hashes([_EDGE, lang.encode(), *words])
-    edge, own, hashes = hashes[0], hashes[1], hashes[2:]
-    edges = np.concatenate([[0], np.cumsum(hashes == edge)])
-    hashes = mix(hashes + own)
-    for length in range(1, min(longest, len(words)) + 1):
-        places = np.flatnonzero(edges[length:] == edges[:-length])
-        yield length, places, window_hashes(hashes, length)[places]
+    def phrases(self, places: np.ndarray, length: int) -> list[bytes]:
+        """The runs at the given places, joined by one space."""
+        spans = zip(self.starts[places].tolist(), self.ends[places + length - 1].tolist())
+        return [b" ".join(self.data[a:b].split()) for a, b in spans]
 
 
 def _counted(hashes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -143,8 +154,9 @@ def frequent_filter(docs: DataFrame, least: int, longest: int) -> tuple[np.ndarr
             )
 
         for batch in batches:
-            for lang, words in pieces(batch):
-                held += [hashes for _, _, hashes in runs(lang, words, longest)]
+            for lang, data in texts(batch):
+                found = Runs(lang, data)
+                held += [found.hashes(length)[1] for length in range(1, longest + 1)]
                 if sum(map(len, held)) >= TASK_RUNS:
                     yield flush()
         yield flush()
@@ -192,13 +204,14 @@ def frequent_runs(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = filters.value
         for batch in batches:
-            for lang, words in pieces(batch):
-                for length, places, hashes in runs(lang, words, longest):
+            for lang, data in texts(batch):
+                found = Runs(lang, data)
+                for length in range(1, longest + 1):
+                    places, hashes = found.hashes(length)
                     slots = hashes >> np.uint64(64 - bits)
                     passed = marks[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 > 0
                     _, first, counts = np.unique(hashes[passed], return_index=True, return_counts=True)
-                    starts = places[passed][first].tolist()
-                    phrases = [words[s] for s in starts] if length == 1 else [b" ".join(words[s : s + length]) for s in starts]
+                    phrases = found.phrases(places[passed][first], length)
                     if length == 1:
                         phrases, counts = [*phrases, b""], np.append(counts, len(places))
                     yield pa.RecordBatch.from_arrays(

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+# A word of more bytes is hashed on its own; shorter ones are hashed together, eight bytes at a time.
+_LONG = 128
+_FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
 # Odd multipliers that make a hash of several words depend on their order.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FINISH = np.uint64(0xD6E8FEB86659FD93)
@@ -41,6 +44,21 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every ``data[start:end]``, without making objects of them."""
+    blocks = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    hashes = (ends - starts).astype(np.uint64)
+    for row in np.flatnonzero(ends - starts > _LONG).tolist():
+        hashes[row] = xxhash.xxh3_64_intdigest(data[starts[row] : ends[row]])
+    rows = np.flatnonzero(ends - starts <= _LONG)
+    at, left = starts[rows], (ends - starts)[rows]
+    while len(rows):
+        hashes[rows] = mix(hashes[rows] * _MIX + (blocks[at] & _FIRST_BYTES[np.minimum(left, 8)]))
+        more = left > 8
+        rows, at, left = rows[more], at[more] + 8, left[more] - 8
+    return hashes
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every run of ``width`` consecutive words; empty for fewer words.
 
