@@ -32,10 +32,10 @@ NO_LANGUAGE = "und"
 # A summary has so many times the counters that it needs to lose no frequent run, so that few others stay.
 SLACK = 4
 # Runs that a summary has to take in, on average, and runs that a task hashes before it hands them on.
-PARTITION_RUNS = 1 << 24
-TASK_RUNS = 6_000_000
+PARTITION_RUNS = 1 << 23
+TASK_RUNS = 4_000_000
 # Text whose words are found together.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 # The filter has at most 2 ** FILTER_BITS bits (64 MB), whatever the corpus.
 FILTER_BITS = 29
 # Counts of at least 1 / COMMON of all words are looked up in every task; there are at most LONGEST times as many.
@@ -87,9 +87,9 @@ class Runs:
 
 
 def _counted(hashes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes in order and the total count of each."""
+    """Distinct hashes in order and the total count of each; without counts, ``hashes`` is sorted in place."""
     if counts is None:
-        hashes = np.sort(hashes)
+        hashes.sort()
         starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)])
         return hashes[starts], np.diff(starts, append=len(hashes))
     order = np.argsort(hashes, kind="stable")
@@ -136,22 +136,20 @@ def frequent_filter(docs: DataFrame, least: int, longest: int) -> tuple[np.ndarr
 
         def flush() -> pa.RecordBatch:
             # The first bits name the partition, the next 32 the run in it; what is joined here is parted in the second pass.
-            keys, counts = _counted(np.concatenate([*held, np.empty(0, np.uint64)]) >> np.uint64(32 - top))
+            keys = np.concatenate([*held, np.empty(0, np.uint64)])
             held.clear()
-            homes = (keys >> np.uint64(32)).astype(np.int64)
-            again = counts > 1
-            order = np.lexsort((again, homes)) if len(keys) else homes
-            ends = np.searchsorted(homes, np.arange(1 << top), side="right")
-            rows = [(k, a, b) for k, (a, b) in enumerate(zip([0, *ends.tolist()], ends.tolist())) if b > a]
-            keys, counts, again = keys[order].astype(np.uint32), counts[order], again[order]
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.array([k for k, _, _ in rows], pa.int32()),
-                    pa.array([keys[a:b].tobytes() for _, a, b in rows], pa.binary()),
-                    pa.array([counts[a:b][again[a:b]].astype(np.uint32).tobytes() for _, a, b in rows], pa.binary()),
-                ],
-                ["partition", "hashes", "counts"],
-            )
+            keys >>= np.uint64(32 - top)
+            keys, counts = _counted(keys)
+            ends = np.searchsorted(keys, np.arange(1, (1 << top) + 1, dtype=np.uint64) << np.uint64(32)).tolist()
+            rows = []
+            for home, (a, b) in enumerate(zip([0, *ends], ends)):
+                if b > a:
+                    own, times = keys[a:b].astype(np.uint32), counts[a:b].astype(np.uint32)
+                    again = times > 1
+                    rows.append((home, own[~again].tobytes() + own[again].tobytes(), times[again].tobytes()))
+            types = {"partition": pa.int32(), "hashes": pa.binary(), "counts": pa.binary()}
+            columns = zip(*rows) if rows else [()] * 3
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
 
         for batch in batches:
             for lang, data in texts(batch):

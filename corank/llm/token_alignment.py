@@ -15,6 +15,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corank.llm.packing import SPLIT_PATTERN
+from corank.llm.words import mix
 from corank.session import keep, materialize
 from corank.sources.tables import read_table
 
-# Aligned windows that a task remembers before it starts afresh.
+# Aligned windows that a task remembers before it starts afresh, and text that is aligned at a time.
 REMEMBERED_WINDOWS = 300_000
+CHUNK_BYTES = 2 << 20
 # Linked pairs of ids that are looked up in every task (12 bytes each); more are joined.
 MAX_PAIRS = 8_000_000
 # An id pair is one number: the first id times this, plus the second id.
@@ -37,28 +40,6 @@ _WIDE = re.compile(r"\s{20000}")
 _FIELDS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary, times binary"
 
 
-def align_window(first: list[int], second: list[int], first_sizes: list[int], second_sizes: list[int]) -> tuple[bytes, list[int]]:
-    """The groups of two token lists that spell the same bytes, and the pairs whose bytes overlap."""
-    groups, pairs = [], []
-    i = j = from_i = from_j = 0
-    ahead = first_sizes[0] - second_sizes[0]
-    while True:
-        pairs.append(first[i] * _SECOND + second[j])
-        if ahead == 0:
-            groups.append(f"{','.join(map(str, first[from_i : i + 1]))}|{','.join(map(str, second[from_j : j + 1]))}")
-            i, j = i + 1, j + 1
-            if i == len(first):
-                return ";".join(groups).encode(), pairs
-            from_i, from_j = i, j
-            ahead = first_sizes[i] - second_sizes[j]
-        elif ahead > 0:
-            j += 1
-            ahead -= second_sizes[j]
-        else:
-            i += 1
-            ahead += first_sizes[i]
-
-
 class Aligner:
     """Aligns texts under the byte-level and the piece vocabulary of a folder."""
 
@@ -83,56 +64,103 @@ class Aligner:
         self.first_spaced, self.second_spaced = (
             np.array([t.startswith(b" ") for t in b]) for b in (self.first_bytes, self.second_bytes)
         )
+        # The ids as text, with what follows them: within a group, at the end of its first and of its second half.
+        self.written = [f"{i}{end}".encode() for end in ",|;" for i in range(max(len(self.first_bytes), len(ids)))]
         self.windows: dict[tuple[bytes, bytes], tuple[bytes, bytes]] = {}
 
-    def encode(self, body: bytes | None) -> tuple[list[int], list[int]]:
-        """The ids of a text after a space; none if one vocabulary changes its bytes."""
-        text = (body or b"").decode("utf-8", "replace")
-        if not text:
-            return [], []
-        if _WIDE.search(text):
-            if self.wide is None:
-                from tokenizers import Tokenizer
-
-                self.wide = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
-                self.wide.encode_special_tokens = True
-            first = self.wide.encode(" " + text, add_special_tokens=False).ids
-        else:
-            first = self.first.encode_ordinary(" " + text)
-        second = self.second.encode(text)
-        spelled = b" " + body
-        if b"".join([self.first_bytes[i] for i in first]) != spelled or b"".join([self.second_bytes[i] for i in second]) != spelled:
-            return [], []
-        return first, second
-
-    def align(self, first: list[int], second: list[int]) -> list[tuple[bytes, bytes]]:
-        """For every window its groups, as text, and its linked pairs, as packed numbers."""
-        a, b = np.array(first, "<u2"), np.array(second, "<u2")
-        ends_a, ends_b = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
-        # Ends before a token that starts with a space, as the number of tokens before them.
+    def encode(self, bodies: list[bytes]) -> Iterator[tuple[list[int], list[int]]]:
+        """Both id lists of every text after a space; empty if one vocabulary changes its bytes."""
+        texts = [body.decode("utf-8", "replace") for body in bodies]
+        for body, text, second in zip(bodies, texts, self.second.encode(texts)):
+            if _WIDE.search(text):
+                if self.wide is None:
+                    from tokenizers import Tokenizer
+
+                    self.wide = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+                    self.wide.encode_special_tokens = True
+                first = self.wide.encode(" " + text, add_special_tokens=False).ids
+            else:
+                first = self.first.encode_ordinary(" " + text)
+            spelled = b" " + body
+            same = b"".join(map(self.first_bytes.__getitem__, first)) == spelled == b"".join(map(self.second_bytes.__getitem__, second))
+            yield (first, second) if body and same else ([], [])
+
+    def align(self, bodies: list[bytes]) -> Iterator[tuple[int, int, list[tuple[bytes, bytes]]]]:
+        """The numbers of ids of every text, and its windows: their groups as text and their linked pairs, packed."""
+        firsts, seconds = zip(*self.encode(bodies))
+        sizes = np.array([[len(f), len(s)] for f, s in zip(firsts, seconds)])
+        a, b = (np.fromiter(chain.from_iterable(ids), np.uint16, n) for ids, n in zip((firsts, seconds), sizes.sum(0)))
+        del firsts, seconds
+        starts_a, starts_b = (np.cumsum(size) - size for size in (self.first_sizes[a], self.second_sizes[b]))
+        # Windows start where both have a token that starts with a space, as every text does.
         cuts_a, cuts_b = np.flatnonzero(self.first_spaced[a]), np.flatnonzero(self.second_spaced[b])
-        cuts_a, cuts_b = cuts_a[cuts_a > 0], cuts_b[cuts_b > 0]
-        shared = np.zeros((2, int(ends_a[-1]) + 1), bool)
-        shared[0, ends_a[cuts_a - 1]] = shared[1, ends_b[cuts_b - 1]] = True
-        both = shared.all(0)
-        cuts_a, cuts_b = cuts_a[both[ends_a[cuts_a - 1]]], cuts_b[both[ends_b[cuts_b - 1]]]
-        from_a, to_a = [0, *(2 * cuts_a).tolist()], [*(2 * cuts_a).tolist(), 2 * len(a)]
-        from_b, to_b = [0, *(2 * cuts_b).tolist()], [*(2 * cuts_b).tolist(), 2 * len(b)]
-        a, b, known = a.tobytes(), b.tobytes(), self.windows
-        found = []
-        for i, k, j, m in zip(from_a, to_a, from_b, to_b):
-            key = (a[i:k], b[j:m])
-            window = known.get(key)
-            if window is None:
-                if len(known) >= REMEMBERED_WINDOWS:
-                    known.clear()
-                ids = [np.frombuffer(k, "<u2") for k in key]
-                sizes = self.first_sizes[ids[0]].tolist(), self.second_sizes[ids[1]].tolist()
-                groups, pairs = align_window(ids[0].tolist(), ids[1].tolist(), *sizes)
-                window = known[key] = (groups, np.array(pairs, "<u4").tobytes())
-            found.append(window)
+        _, in_a, in_b = np.intersect1d(starts_a[cuts_a], starts_b[cuts_b], assume_unique=True, return_indices=True)
+        cuts_a, cuts_b = np.append(cuts_a[in_a], len(a)), np.append(cuts_b[in_b], len(b))
+        keys = _tuple_hashes(a, cuts_a) + mix(_tuple_hashes(b, cuts_b))
+        _, sample, window = np.unique(keys, return_index=True, return_inverse=True)
+        found = self.lookup(a, b, np.stack([cuts_a[sample], cuts_a[sample + 1], cuts_b[sample], cuts_b[sample + 1]]))
+        ends = np.searchsorted(cuts_a, np.cumsum(sizes[:, 0])).tolist()
+        for (n_a, n_b), start, end in zip(sizes.tolist(), [0, *ends], ends):
+            yield n_a, n_b, list(map(found.__getitem__, window[start:end].tolist()))
+
+    def lookup(self, a: np.ndarray, b: np.ndarray, spans: np.ndarray) -> list[tuple[bytes, bytes]]:
+        """The alignments of windows, given as spans of both id arrays; only new id tuples are aligned."""
+        first, second = a.tobytes(), b.tobytes()
+        keys = [(first[i:k], second[j:m]) for i, k, j, m in (2 * spans).T.tolist()]
+        found = list(map(self.windows.get, keys))
+        new = [n for n, window in enumerate(found) if window is None]
+        if new:
+            if len(self.windows) > REMEMBERED_WINDOWS:
+                self.windows.clear()
+            made = self.align_windows(*(np.frombuffer(b"".join([keys[n][side] for n in new]), np.uint16) for side in (0, 1)), spans[:, new])
+            for n, window in zip(new, made):
+                self.windows[keys[n]] = found[n] = window
         return found
 
+    def align_windows(self, a: np.ndarray, b: np.ndarray, spans: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+        """The groups and linked pairs of windows whose ids lie one after the other in ``a`` and ``b``."""
+        ends_a, ends_b = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
+        # Between two ends, of whichever side, lie the bytes that one pair of tokens shares.
+        ends = np.union1d(ends_a, ends_b)
+        pairs = a[np.searchsorted(ends_a, ends)].astype(np.uint32) * np.uint32(_SECOND) + b[np.searchsorted(ends_b, ends)]
+        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+        last_a, last_b = shared[group_a] == ends_a, shared[group_b] == ends_b
+        # The ids as written: each group's first half, then its second half.
+        written = np.empty(len(a) + len(b), np.int64)
+        step = len(self.written) // 3
+        written[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = a + step * last_a
+        written[np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")] = b + 2 * step * last_b
+        pieces = list(map(self.written.__getitem__, written.tolist()))
+        to_a, to_b = np.cumsum(spans[1] - spans[0]), np.cumsum(spans[3] - spans[2])
+        cuts = [0, *(to_a + to_b).tolist()]
+        links = [0, *(4 * np.searchsorted(ends, ends_a[to_a - 1], side="right")).tolist()]
+        packed = pairs.tobytes()
+        for i, k, j, m in zip(cuts, cuts[1:], links, links[1:]):
+            yield b"".join(pieces[i:k])[:-1], packed[j:m]
+
+
+def _tuple_hashes(ids: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the ids between each two cuts, by value and place."""
+    places = np.arange(len(ids)) - np.repeat(cuts[:-1], np.diff(cuts))
+    hashes = mix((places.astype(np.uint64) << np.uint64(16)) + ids + np.uint64(1))
+    return np.add.reduceat(hashes, cuts[:-1]) if len(ids) else hashes
+
+
+def _aligned(bodies: pa.Array, held: list[Aligner], tokenizer_dir: str) -> Iterator[tuple[int, int, list[tuple[bytes, bytes]]]]:
+    """What ``Aligner.align`` finds, for about ``CHUNK_BYTES`` of text at a time."""
+    if not held:
+        held.append(Aligner(tokenizer_dir))
+    chunk, size = [], 0
+    for body in bodies:
+        chunk.append(body.as_py() or b"")
+        size += len(chunk[-1])
+        if size >= CHUNK_BYTES:
+            yield from held[0].align(chunk)
+            chunk, size = [], 0
+    if chunk:
+        yield from held[0].align(chunk)
+
 
 def token_groups(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """All columns of ``docs`` with ``groups``: the ids of both vocabularies, group by group.
@@ -145,12 +173,8 @@ def token_groups(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def align(bodies: pa.Array) -> pa.Array:
-        aligner = held[0] if held else held.append(Aligner(tokenizer_dir)) or held[0]
-        found = []
-        for body in bodies:
-            first, second = aligner.encode(body.as_py())
-            found.append(b";".join([groups for groups, _ in aligner.align(first, second)]).decode() if first else "")
-        return pa.array(found, pa.string())
+        found = [b";".join([groups for groups, _ in windows]) for _, _, windows in _aligned(bodies, held, tokenizer_dir)]
+        return pa.array(found, pa.binary()).cast(pa.string())
 
     return docs.withColumn("groups", align(F.col("text").cast("binary")))
 
@@ -165,20 +189,17 @@ def _linked(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
 
     @F.arrow_udf(_FIELDS)
     def link(bodies: pa.Array) -> pa.Array:
-        aligner = held[0] if held else held.append(Aligner(tokenizer_dir)) or held[0]
         rows = []
-        for body in bodies:
-            first, second = aligner.encode(body.as_py())
-            if not first:
+        for n_a, n_b, windows in _aligned(bodies, held, tokenizer_dir):
+            if not windows:
                 rows.append((0, 0, 0, 0, "", b"", b""))
                 continue
-            windows = aligner.align(first, second)
-            groups = b";".join([g for g, _ in windows])
-            links = np.frombuffer(b"".join([p for _, p in windows]), "<u4")
+            texts, packed = zip(*windows)
+            groups, links = b";".join(texts), np.frombuffer(b"".join(packed), np.uint32)
             pairs, times = np.unique(links, return_counts=True)
             pairs = np.concatenate([pairs[times == 1], pairs[times > 1]])
             rows.append((
-                len(first), len(second), groups.count(b";") + 1, len(links), hashlib.sha256(groups).hexdigest(),
+                n_a, n_b, groups.count(b";") + 1, len(links), hashlib.sha256(groups).hexdigest(),
                 pairs.tobytes(), times[times > 1].astype("<u4").tobytes(),
             ))
         names = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]

@@ -55,7 +55,7 @@ def texts(seed, number):
         yield "".join(p + rng.choice([" ", " ", "  ", "\t", ". ", ",", "\n", "\x0b", " ! "]) for p in parts)
 
 
-@pytest.mark.parametrize(("longest", "task_runs", "top"), [(3, 6_000_000, 2000), (4, 500, 7), (2, 1, 5)])
+@pytest.mark.parametrize(("longest", "task_runs", "top"), [(3, 4_000_000, 2000), (4, 500, 7), (2, 1, 5)])
 def test_collocations_equal_brute_force(spark, monkeypatch, longest, task_runs, top):
     monkeypatch.setattr(co, "TASK_RUNS", task_runs)
     monkeypatch.setattr(co, "CHUNK_BYTES", 700)

@@ -75,6 +75,7 @@ TEXTS = [
 @pytest.mark.parametrize(("windows", "pairs"), [(300_000, 8_000_000), (3, 0)])
 def test_alignment_equals_brute_force(spark, monkeypatch, windows, pairs):
     monkeypatch.setattr(ta, "REMEMBERED_WINDOWS", windows)
+    monkeypatch.setattr(ta, "CHUNK_BYTES", 20 * windows)
     monkeypatch.setattr(ta, "MAX_PAIRS", pairs)
     docs = documents(spark, [*TEXTS, TEXTS[0]]).withColumnRenamed("key", "number")
     found = ta.align_corpus(docs, os.environ["TOKENIZER_DIR"]).orderBy("doc_id").collect()
