@@ -42,7 +42,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corank.session import keep as persisted
-from corank.session import materialize
+from corank.session import materialize, stored
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -391,7 +391,7 @@ def extrapolate(graph: LinkGraph, r0: DataFrame, r1: DataFrame, r2: DataFrame, d
         return r2
     jump = lam / (1 - lam)
     guess = F.col("rank") + F.lit(jump) * (F.col("rank") - F.col("_r1"))
-    return materialize(joined.select(*k, "page", F.greatest(guess, F.col("base")).alias("rank")))
+    return stored(joined.select(*k, "page", F.greatest(guess, F.col("base")).alias("rank")))
 
 
 def converge_ranks(

@@ -42,8 +42,9 @@ def distinctive_words(
     total = counts.agg(F.coalesce(F.sum("occurrences"), F.lit(0))).first()[0]
     a, here = F.col("occurrences"), F.col("here")
     b = F.col("everywhere") - a
-    expected = here * F.col("everywhere") / F.lit(total)
-    expected_elsewhere = (F.lit(total) - here) * F.col("everywhere") / F.lit(total)
+    everywhere = F.col("everywhere").cast("double")  # a product of two counts can exceed 64 bits
+    expected = here * everywhere / F.lit(total)
+    expected_elsewhere = (F.lit(total) - here) * everywhere / F.lit(total)
     score = 2 * (a * F.ln(a / expected) + F.when(b > 0, b * F.ln(b / expected_elsewhere)).otherwise(0.0))
     return (
         counts.join(words, "word")

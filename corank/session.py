@@ -56,6 +56,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table under the checkpoint folder and return a frame reading it.
+
+    For loops that join a state with what was made from it: the planner takes the size of a
+    written table from its files. It estimates a checkpoint from the plan before it, and in
+    such loops that estimate squares with every step until planning takes all the time.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Persist a reused, short-lineage input (memory, spilling to disk).
 
