@@ -24,6 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,8 @@ GROUP_SETS = 1_000
 GROUP_VISITORS = 5_000
 # So many sets of a crowded group, on average, are compared with all others of it first.
 REPRESENTATIVES = 16
+# A class with at least 1 / COMMON of all near copies is common.
+COMMON = 10_000
 
 
 def shingles(body: bytes | None) -> np.ndarray:
@@ -48,6 +51,16 @@ def shingles(body: bytes | None) -> np.ndarray:
     return np.unique(window_hashes(word_hashes(words), min(SHINGLE, len(words)))) if words else np.empty(0, np.uint64)
 
 
+def pack(body: bytes) -> bytes:
+    """The words of a text, compressed: a third of the size of their hashes, which tasks find again."""
+    return zstandard.ZstdCompressor().compress(b" ".join(body.lower().split()))
+
+
+def unpack(words: bytes) -> np.ndarray:
+    """The shingles of packed words."""
+    return shingles(zstandard.ZstdDecompressor().decompress(words))
+
+
 def spare(size: int) -> int:
     """How many shingles a set of this size may have that a similar set lacks."""
     return size - -(-size * PERCENT // 100)
@@ -82,24 +95,24 @@ def candidates(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def prefixes_in_common(sets: DataFrame, buckets: int) -> DataFrame:
-    """Sets with few enough shingles of their own: set, shingles, and the shared part of a prefix: step 2.
+    """Sets with few enough shingles of their own: set, words, and the shared part of a prefix: step 2.
 
     Shingles that no other set holds come first in the order, then the others by hash.
     """
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies = batch.column("shingles").to_pylist()
-            sizes = [len(b) // 8 for b in bodies]
+            found = [unpack(words) for words in batch.column("words").to_pylist()]
+            sizes = [len(f) for f in found]
             places = [np.arange(n) for n in sizes] or [np.empty(0, np.int64)]
             keys = np.repeat(batch.column("set").to_numpy(), sizes)
-            yield deal(np.frombuffer(b"".join(bodies), np.uint64), keys, np.concatenate(places), buckets)
+            yield deal(np.concatenate([*found, np.empty(0, np.uint64)]), keys, np.concatenate(places), buckets)
 
     def choose(own: pa.Table, found: pa.Table) -> pa.Table:
-        bodies = dict(zip(own.column("set").to_pylist(), own.column("shingles").to_pylist()))
+        bodies = dict(zip(own.column("set").to_pylist(), own.column("words").to_pylist()))
         rows = []
         for key, places in by_key(found):
-            hashes = np.frombuffer(bodies[key], np.int64)
+            hashes = unpack(bodies[key]).view(np.int64)
             left = spare(len(hashes)) + 1 - (len(hashes) - len(places))
             if left > 0:
                 rows.append((key, bodies[key], hashes[np.sort(places)[:left]]))
@@ -107,7 +120,7 @@ def prefixes_in_common(sets: DataFrame, buckets: int) -> DataFrame:
         return pa.table(
             {
                 "set": pa.array(sets, pa.int64()),
-                "shingles": pa.array(kept, pa.binary()),
+                "words": pa.array(kept, pa.binary()),
                 "prefix": pa.array(prefix, pa.list_(pa.int64())),
             }
         )
@@ -117,7 +130,7 @@ def prefixes_in_common(sets: DataFrame, buckets: int) -> DataFrame:
     return (
         homes.groupBy("home")
         .cogroup(shared.groupBy("home"))
-        .applyInArrow(choose, "set long, shingles binary, prefix array<long>")
+        .applyInArrow(choose, "set long, words binary, prefix array<long>")
     )
 
 
@@ -127,7 +140,7 @@ def link_group(members: pa.Table, visitors: pa.Table) -> pa.Table:
     Links that follow from others found here are left out.
     """
     own = members.column("set").to_pylist()
-    sets = [np.frombuffer(b, np.uint64) for b in members.column("shingles").to_pylist()]
+    sets = [unpack(words) for words in members.column("words").to_pylist()]
     sizes = np.array([len(s) for s in sets], np.int64)
     hashes = np.concatenate(sets) if sets else np.empty(0, np.uint64)
     owners = np.repeat(np.arange(len(sets)), sizes)
@@ -141,8 +154,8 @@ def link_group(members: pa.Table, visitors: pa.Table) -> pa.Table:
         return node
 
     links = []
-    for key, body in zip(visitors.column("visitor_set").to_pylist(), visitors.column("visitor_shingles").to_pylist()):
-        query = np.frombuffer(body, np.uint64)
+    for key, words in zip(visitors.column("visitor_set").to_pylist(), visitors.column("visitor_words").to_pylist()):
+        query = unpack(words)
         start = np.searchsorted(hashes, query)
         counts = np.searchsorted(hashes, query, side="right") - start
         if 100 * np.count_nonzero(counts) < PERCENT * len(query):
@@ -170,7 +183,7 @@ def link_families(grouped: DataFrame) -> DataFrame:
     Sets without a link get new representatives as long as their group is crowded and
     this links a tenth of them or more.
     """
-    rest = grouped.select("group", "set", "shingles")
+    rest = grouped.select("group", "set", "words")
     links = grouped.select(F.col("set").alias("a"), F.col("set").alias("b")).limit(0)
     turn = 0
     while True:
@@ -182,11 +195,11 @@ def link_families(grouped: DataFrame) -> DataFrame:
         crowd = rest.join(crowded, "group")
         chosen = F.pmod(F.xxhash64("set", F.lit(turn)), F.col("size")) < REPRESENTATIVES
         tasks = F.explode(F.sequence(F.lit(0).cast("long"), divisions(F.col("size")) - 1))
-        members = crowd.where(chosen).select("group", tasks.alias("task"), "set", "shingles")
+        members = crowd.where(chosen).select("group", tasks.alias("task"), "set", "words")
         visitors = crowd.select(
             F.col("group").alias("visitor_group"),
             F.pmod(F.xxhash64("set"), divisions(F.col("size"))).alias("visitor_task"),
-            F.col("set").alias("visitor_set"), F.col("shingles").alias("visitor_shingles"),
+            F.col("set").alias("visitor_set"), F.col("words").alias("visitor_words"),
         )
         found = materialize(
             members.groupBy("group", "task")
@@ -216,7 +229,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
         sets.join(near, F.col("set") == F.col("node"))
         .join(sizes, "component")
         .select(
-            "set", "shingles", "prefix",
+            "set", "words", "prefix",
             F.when(large, F.xxhash64("component", cut)).otherwise(shared).alias("group"),
         )
     )
@@ -248,7 +261,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
         .select("set", "group", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("task"))
     )
     shares = visits.groupBy("group", "task").agg(F.ceil(F.count(F.lit(1)) / GROUP_VISITORS).alias("shares"))
-    bodies = grouped.select("set", "shingles")
+    bodies = grouped.select("set", "words")
     members = (
         placed.select("set", "group", "task")
         .join(shares, ["group", "task"])
@@ -259,7 +272,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
         visits.join(shares, ["group", "task"])
         .withColumn("share", F.pmod(F.xxhash64("set", "task"), F.col("shares")))
         .join(bodies, "set")
-        .select(*(F.col(c).alias(f"visitor_{c}") for c in ("group", "task", "share", "set", "shingles")))
+        .select(*(F.col(c).alias(f"visitor_{c}") for c in ("group", "task", "share", "set", "words")))
     )
     compared = (
         members.groupBy("group", "task", "share")
@@ -290,33 +303,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             sizes, sets, kept = [], [], []
             for candidate, body in zip(batch.column("candidate").to_pylist(), batch.column("body")):
                 own = shingles(body.as_py())
-                data = own.tobytes() if candidate is not None else None
                 sizes.append(len(own))
-                sets.append(None if data is None else xxhash.xxh3_64_intdigest(data) - 2**63)
-                kept.append(data)
+                sets.append(None if candidate is None else xxhash.xxh3_64_intdigest(own.tobytes()) - 2**63)
+                kept.append(None if candidate is None else pack(body.as_py()))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(sizes, pa.int64()),
                     pa.array(sets, pa.int64()), pa.array(kept, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set", "shingles"],
+                ["doc_id", "n_shingles", "set", "words"],
             )
 
     measured = materialize(
         keyed.join(chosen, F.col("key") == F.col("candidate"), "left")
         .select("doc_id", "body", "candidate")
-        .mapInArrow(measure, "doc_id long, n_shingles long, set long, shingles binary")
+        .mapInArrow(measure, "doc_id long, n_shingles long, set long, words binary")
     )
-    sets = measured.where(F.col("set").isNotNull()).select("set", "shingles").dropDuplicates(["set"])
+    sets = measured.where(F.col("set").isNotNull()).select("set", "words").dropDuplicates(["set"])
     links = similar_sets(materialize(prefixes_in_common(sets, buckets)))
     linked = connected_components(links)
     members = measured.where(F.col("set").isNotNull()).select("doc_id", "n_shingles", "set")
-    named = members.join(linked, F.col("set") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set").alias("class")
+    named = materialize(
+        members.join(linked, F.col("set") == F.col("node"), "left").select(
+            "doc_id", "n_shingles", F.coalesce("component", "set").alias("class")
+        )
     )
-    least = named.groupBy("class").agg(F.min("doc_id").alias("component_id"))
+    least = named.groupBy("class").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("size"))
+    # A class of very many copies is looked up where its rows are; there are at most COMMON of these classes.
+    large = F.col("size") * COMMON >= named.count()
+    common = F.broadcast(least.where(large))
+    rest = named.join(common, "class", "left_anti").join(least.where(~large), "class")
+    columns = ("doc_id", "n_shingles", "component_id")
     alone = measured.where(F.col("set").isNull()).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return named.join(least, "class").select("doc_id", "n_shingles", "component_id").unionByName(alone)
+    return named.join(common, "class").select(*columns).unionByName(rest.select(*columns)).unionByName(alone)
 
 
 def grouped_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,8 +349,7 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     ``docs`` is read more than once and must keep its order, as a written table does.
     Texts without words are kept.
     """
-    numbered = docs.withColumn("_document_row", F.monotonically_increasing_id())
-    groups = near_duplicates(numbered.select(F.col("_document_row").alias("doc_id"), "text"))
-    extra = groups.where(F.col("doc_id") != F.col("component_id"))
-    extra = materialize(extra.select(F.col("doc_id").alias("_document_row")))
-    return numbered.join(broadcast_if_small(extra, extra.count()), "_document_row", "left_anti").drop("_document_row")
+    numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    groups = near_duplicates(numbered.select(F.col("number").alias("doc_id"), "row.text"))
+    extra = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("number")))
+    return numbered.join(broadcast_if_small(extra, extra.count()), "number", "left_anti").select("row.*")
