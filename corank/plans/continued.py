@@ -7,7 +7,7 @@ adjacency lines are not read again, so lines that arrive meanwhile change nothin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from corank.operators import graph as g
@@ -17,6 +17,7 @@ from corank.plans.pagerank import (
     fixed_iteration_ranks,
     load_graph,
     rank_order,
+    run_path,
     state_path,
     write_ranking,
     write_rank_state,
@@ -24,28 +25,16 @@ from corank.plans.pagerank import (
 )
 from corank.session import keep, scratch_path
 from corank.sources.rank_state import read_rank_state_file
-from corank.sources.sinks import path_exists, refuse_existing
+from corank.sources.sinks import complete_path, free_path, refuse_existing
 
 # The steps after which the registered query stops and continues its run.
 STOPS = (4, 7)
 
 
-def complete_path(spark: SparkSession, state_dir: str, step: int) -> str | None:
-    """Where the whole state after ``step`` lies; None if it was never written to the end."""
-    path = state_path(state_dir, step)
-    while path_exists(spark, path):
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return path
-        path += "-again"
-    return None
-
-
-def free_path(spark: SparkSession, state_dir: str, step: int) -> str:
-    """A path for the state after ``step`` that no earlier, broken attempt has taken."""
-    path = state_path(state_dir, step)
-    while path_exists(spark, path):
-        path += "-again"
-    return path
+def described_run(spark: SparkSession, state_dir: str) -> Row | None:
+    """N, the steps and the damping of the run in ``state_dir``; None if they were never written to the end."""
+    path = complete_path(spark, run_path(state_dir))
+    return None if path is None else spark.read.parquet(path).first()
 
 
 def continue_run(spark: SparkSession, state_dir: str, stop_after: int | None = None) -> DataFrame:
@@ -55,10 +44,12 @@ def continue_run(spark: SparkSession, state_dir: str, stop_after: int | None = N
     before the run's last step. Raises if no state was written to the end, unless the
     graph is empty.
     """
-    run = spark.read.parquet(f"{state_dir.rstrip('/')}/run").first()
+    run = described_run(spark, state_dir)
+    if run is None:
+        raise FileNotFoundError(f"no described run in {state_dir}")
     last = run.iterations if stop_after is None else min(stop_after, run.iterations)
     for done in range(run.iterations, -1, -1):
-        path = complete_path(spark, state_dir, done)
+        path = complete_path(spark, state_path(state_dir, done))
         if path is not None:
             break
     else:
@@ -71,7 +62,7 @@ def continue_run(spark: SparkSession, state_dir: str, stop_after: int | None = N
         return continue_ranks(
             state, run.n_pages, last - done, run.damping,
             lambda step, ranks: write_rank_state(
-                attach_links(ranks, links), free_path(spark, state_dir, done + step)
+                attach_links(ranks, links), free_path(spark, state_path(state_dir, done + step))
             ),
         )
     finally:
@@ -94,14 +85,14 @@ def begin_run(
     """
     spark = pages.sparkSession
     n_pages = pages.count()
-    if not path_exists(spark, f"{state_dir.rstrip('/')}/run"):
+    if described_run(spark, state_dir) is None:
         write_run(spark, state_dir, n_pages, g.ITERATIONS, g.DAMPING)
     links = keep(links.select("page", "links"))
     try:
         fixed_iteration_ranks(
             pages, edges, stop_after, n_pages=n_pages,
             on_step=lambda step, ranks: write_rank_state(
-                attach_links(ranks, links), free_path(spark, state_dir, step)
+                attach_links(ranks, links), free_path(spark, state_path(state_dir, step))
             ),
         )
     finally:
@@ -117,10 +108,10 @@ def start_run(spark: SparkSession, base_dir: str, state_dir: str, stop_after: in
 
 def written_states(spark: SparkSession, state_dir: str) -> DataFrame:
     """``step``, ``page``, ``rank``, ``links``, ``n_pages`` of all complete states of a run."""
-    run = spark.read.parquet(f"{state_dir.rstrip('/')}/run").first()
+    run = described_run(spark, state_dir)
     states = spark.createDataFrame([], "step int, page string, rank double, links array<string>")
     for step in range(run.iterations + 1):
-        path = complete_path(spark, state_dir, step)
+        path = complete_path(spark, state_path(state_dir, step))
         if path is not None:
             state = read_rank_state_file(spark, path).select(F.lit(step).alias("step"), "page", "rank", "links")
             states = states.unionByName(state)

@@ -27,7 +27,7 @@ from corank.sources.adjacency import (
     quarantine,
 )
 from corank.sources.rank_state import rank_state_line
-from corank.sources.sinks import read_written_lines, refuse_existing, write_lines, write_table
+from corank.sources.sinks import free_path, read_written_lines, refuse_existing, write_lines, write_table
 from corank.sources.tables import read_table
 
 
@@ -205,10 +205,15 @@ def state_path(state_dir: str, step: int) -> str:
     return f"{state_dir.rstrip('/')}/step={step}"
 
 
+def run_path(state_dir: str) -> str:
+    """The folder of the table that describes a run."""
+    return f"{state_dir.rstrip('/')}/run"
+
+
 def write_run(spark: SparkSession, state_dir: str, n_pages: int, iterations: int, damping: float) -> None:
     """Write what continuing a run needs besides its states: N, its steps and its damping."""
     run = spark.createDataFrame([(n_pages, iterations, damping)], "n_pages long, iterations int, damping double")
-    write_table(run.coalesce(1), f"{state_dir.rstrip('/')}/run")
+    write_table(run.coalesce(1), free_path(spark, run_path(state_dir)))
 
 
 def attach_links(ranks: DataFrame, links: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from corank.sources.tables import read_table
 
 REASON_NO_STATE = "no_valid_state_lines"
 REASON_PAGE_TWICE = "page_on_two_lines"
+STATE_COLUMNS = ("run_id", "step", "line")
 
 
 def last_complete_states(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def resume_runs(
     """``run_id``, ``page``, ``rank``: every accepted run finished from its last complete state.
 
     With ``state_dir``, the state after each new step is written below it in the
-    snapshots' own columns, so runs that stop again lose no step.
+    snapshots' own columns, so runs that stop again lose no step. ``new_states`` reads
+    them back; their line ids follow those of ``snapshots``.
     """
     ok, states = _accepted(runs, snapshots)
     ok, states = materialize(ok), materialize(states)
@@ -79,6 +81,8 @@ def resume_runs(
     if most is None or most <= 0:
         return results[0]
 
+    if state_dir is not None:
+        next_id = (snapshots.agg(F.max("line_id")).first()[0] or 0) + 1
     moving = states.join(ok.where(F.col("remaining") > 0).select("run_id"), "run_id", "left_semi")
     base = ok.select("run_id", (F.lit(g.teleport_share(damping)) / F.col("n_pages")).alias("base"))
     with g.link_graph(
@@ -93,7 +97,11 @@ def resume_runs(
             step_graph = replace(graph, vertices=graph.vertices.join(active, "run_id", "left_semi"))
             ranks = materialize(g.rank_step(step_graph, ranks.join(active, "run_id", "left_semi"), damping))
             if state_dir is not None:
-                write_table(state_snapshots(ranks, states, ok, step), f"{state_dir.rstrip('/')}/new_step={step}")
+                # Each step takes every most-th id, so that no two steps share one.
+                numbered = state_snapshots(ranks, states, ok, step).withColumn(
+                    "line_id", F.lit(next_id + step - 1) + F.monotonically_increasing_id() * most
+                )
+                write_table(numbered.select("line_id", *STATE_COLUMNS), f"{state_dir.rstrip('/')}/new_step={step}")
             done = ok.where(F.col("remaining") == step).select("run_id")
             results.append(ranks.join(done, "run_id", "left_semi"))
     out = results[0]
@@ -103,27 +111,32 @@ def resume_runs(
 
 
 def state_snapshots(ranks: DataFrame, states: DataFrame, runs: DataFrame, new_step: int) -> DataFrame:
-    """``line_id``, ``run_id``, ``step``, ``line``: ranks as snapshot lines, with the links of ``states``."""
+    """``run_id``, ``step``, ``line``: ranks as snapshot lines, with the links of ``states``."""
     linked = ranks.join(states.select("run_id", "page", "links"), ["run_id", "page"], "left").join(
         runs.select("run_id", "completed_steps"), "run_id"
     )
     return linked.withColumn("links", F.coalesce("links", g.empty_links())).select(
-        F.monotonically_increasing_id().alias("line_id"),
         "run_id",
         (F.col("completed_steps") + new_step).cast("int").alias("step"),
         rank_state_line().alias("line"),
     )
 
 
-def pagerank_resume(spark: SparkSession, base_dir: str) -> DataFrame:
+def new_states(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``line_id``, ``run_id``, ``step``, ``line``: all states that resumed runs have written to ``state_dir``."""
+    return spark.read.parquet(state_dir).select("line_id", *STATE_COLUMNS)
+
+
+def pagerank_resume(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """``run_id``, ``page``, ``rank``: the final state of every resumable stopped run.
 
-    The states of the new steps are written to a fresh folder under the checkpoint folder.
+    The states of the new steps are written to ``state_dir``, or to a fresh folder under
+    the checkpoint folder.
     """
     return resume_runs(
         read_table(spark, base_dir, "rank_runs"),
         read_table(spark, base_dir, "rank_snapshots"),
-        state_dir=scratch_path(spark, "resumed-states"),
+        state_dir=state_dir or scratch_path(spark, "resumed-states"),
     )
 
 

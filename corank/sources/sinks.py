@@ -32,6 +32,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def complete_path(spark: SparkSession, path: str) -> str | None:
+    """Where the output meant for ``path`` lies whole; None if no attempt wrote it to the end."""
+    while path_exists(spark, path):
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+        path += "-again"
+    return None
+
+
+def free_path(spark: SparkSession, path: str) -> str:
+    """``path``, or one beside it if earlier attempts have taken it."""
+    while path_exists(spark, path):
+        path += "-again"
+    return path
+
+
 def refuse_existing(spark: SparkSession, *paths: str | None) -> None:
     """Raise if any output path exists, before a job does its work."""
     for path in paths:

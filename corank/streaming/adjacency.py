@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corank.plans.continued import begin_run, complete_path, continue_run, written_states
-from corank.plans.pagerank import fixed_iteration_ranks
+from corank.plans.continued import begin_run, continue_run, described_run, written_states
+from corank.plans.pagerank import fixed_iteration_ranks, state_path
 from corank.session import scratch_path
 from corank.sources.adjacency import (
     adjacency_table,
@@ -25,7 +25,7 @@ from corank.sources.adjacency import (
     link_occurrences,
     quarantine,
 )
-from corank.sources.sinks import path_exists
+from corank.sources.sinks import complete_path, path_exists
 from corank.sources.tables import read_table
 from corank.streaming.sinks import (
     BATCH_COLUMN,
@@ -117,7 +117,7 @@ class AdjacencyUpkeep:
     def refresh_states(self, current: DataFrame, batch_id: int) -> None:
         """Rank the whole graph so far, or finish the refresh that this batch began before."""
         spark, path = current.sparkSession, self.states_path(batch_id)
-        if complete_path(spark, path, 0) is not None:
+        if described_run(spark, path) is not None and complete_path(spark, state_path(path, 0)) is not None:
             continue_run(spark, path)
         else:
             edges = link_occurrences(current).select("src", "dst")

@@ -9,7 +9,7 @@ import pytest
 from corank.functions.numbers import jvm_double, strict_long
 from corank.operators import graph as g
 from corank.operators.components import connected_components
-from corank.plans import common_words, continued, contrasts, pagerank, profiles, sketches
+from corank.plans import common_words, continued, contrasts, pagerank, profiles, resume, sketches
 from corank.sources.sinks import read_written_lines, write_lines
 from corank.streaming.corpus import hourly_word_count_stream
 
@@ -145,6 +145,34 @@ def test_state_cut_off_while_written_is_ignored(spark, scratch):
     assert all(abs(float(rank) - r.rank) < 1e-12 for (rank, _), r in zip(got, expected))
 
 
+def test_run_whose_description_was_cut_off_begins_again(spark, scratch):
+    write_lines_table(spark, scratch, ["A\tB", "B\tA\tC"])
+    # A made-up broken attempt: the folder is there, but nothing was written to the end.
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(f"{scratch}/run/run")
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    with pytest.raises(FileNotFoundError):
+        continued.continue_run(spark, f"{scratch}/run")
+    continued.start_run(spark, scratch, f"{scratch}/run", 3)
+    got = {r.page: r.rank for r in continued.continue_run(spark, f"{scratch}/run").collect()}
+    assert got == pytest.approx({r.page: r.rank for r in pagerank.pagerank_job(spark, scratch).collect()})
+    assert {r.step for r in continued.written_states(spark, f"{scratch}/run").collect()} == set(range(11))
+
+
+def test_resumed_runs_resume_again_from_their_own_states(spark, scratch):
+    runs = [("r", 3, 10, 4), ("s", 2, 6, 5)]
+    lines = [(1, "r", 4, "A\t1.0\tB\tX"), (2, "r", 4, "B\t0.5\tA"), (3, "r", 4, "C\t0.2"), (4, "s", 5, "A\t1.0\tB"), (5, "s", 5, "B\t2.0")]
+    schema = "run_id string, n_pages long, iterations int, completed_steps int"
+    given = spark.createDataFrame(lines, "line_id long, run_id string, step int, line string")
+    whole = resume.resume_runs(spark.createDataFrame(runs, schema), given, state_dir=f"{scratch}/states").collect()
+    states = resume.new_states(spark, f"{scratch}/states")
+    ids = [r.line_id for r in states.collect()]
+    assert len(ids) == len(set(ids)) and min(ids) > 5
+    stopped = spark.createDataFrame([("r", 3, 10, 7), ("s", 2, 6, 6)], schema)
+    again = resume.resume_runs(stopped, states).collect()
+    assert {(r.run_id, r.page): r.rank for r in again} == pytest.approx({(r.run_id, r.page): r.rank for r in whole})
+
+
 def test_rank_changes_between_two_states(spark, scratch):
     write_lines_table(spark, scratch, ["A\tB", "B\tA", "C\tA"])
     rows = contrasts.page_rank_changes(spark, scratch, dt.datetime(2026, 1, 3, tzinfo=UTC)).collect()
