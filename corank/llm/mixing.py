@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from corank.llm.words import count_words, row_key
+from corank.llm.words import count_words, row_key, set_aside
 from corank.session import broadcast_if_small, materialize
 from corank.sources.tables import read_table
 
@@ -102,9 +102,9 @@ def mix(
     """
     made = ("size", "source_size", "target", "taken", "takes")
     place = F.shiftrightunsigned("_order", 64 - SLICE_BITS)
+    docs, own = set_aside(docs.drop(*made), "doc_id", "source", "text")
     sized = (
-        docs.drop(*made)
-        .withColumn("size", count_words(F.col("text").cast("binary")))
+        docs.withColumn("size", count_words(F.col("text").cast("binary")))
         .withColumn("_order", row_key())
         .withColumn("_slice", place)
     )
@@ -140,7 +140,7 @@ def mix(
     takes = F.filter(F.array(*(take(F.lit(k)) for k in range(most_repeats))), lambda t: t["words"] > 0)
     return placed.withColumn("takes", takes).withColumn(
         "taken", F.aggregate("takes", F.lit(0).cast("long"), lambda total, t: total + t["words"])
-    ).select(*(c for c in docs.columns if c not in made), *made)
+    ).select(*docs.columns, *made).withColumnsRenamed(own)
 
 
 def training_order(mixed: DataFrame) -> DataFrame:

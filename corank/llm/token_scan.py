@@ -21,6 +21,16 @@ from corank.session import materialize
 BLOCK_BYTES = 4 * 2**20
 
 
+# What pyarrow calls the file systems that Spark knows by another name.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(path: str) -> str:
+    """The address of a file for pyarrow, from the one that Spark gives."""
+    scheme, _, rest = path.partition(":")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}://{rest.removeprefix('//')}"
+
+
 def block_ends(files: DataFrame, end_id: int, id_bytes: int, block_bytes: int) -> DataFrame:
     """path, block, tokens of the file, and the places of all end ids in each block."""
 
@@ -30,8 +40,7 @@ def block_ends(files: DataFrame, end_id: int, id_bytes: int, block_bytes: int) -
         for batch in batches:
             ends = []
             for path, block in zip(batch.column("path").to_pylist(), batch.column("block").to_pylist()):
-                scheme, _, rest = path.partition(":")
-                store, name = FileSystem.from_uri(f"{scheme}://{rest}" if rest[:2] != "//" else path)
+                store, name = FileSystem.from_uri(arrow_uri(path))
                 with store.open_input_file(name) as file:
                     file.seek(block * block_bytes)
                     data = file.read(block_bytes)

@@ -28,6 +28,15 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with all columns but the ``used`` ones renamed, and their own names by the new ones.
+
+    An operator can then add columns of any name without touching one of the input's.
+    """
+    own = {f"given {i}": c for i, c in enumerate(docs.columns) if c not in used}
+    return docs.withColumnsRenamed({c: name for name, c in own.items()}), own
+
+
 def as_bytes(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns and the text of each document as binary ``body``."""
     return docs.select(*columns, F.col("text").cast("binary").alias("body"))

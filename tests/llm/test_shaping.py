@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from corank.llm import line_frequency as lf
 from corank.llm import mixing, packing, vector_search
-from corank.llm.token_scan import scan_documents
+from corank.llm.token_scan import arrow_uri, scan_documents
 from corank.sources.tables import read_table
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -54,6 +54,18 @@ def test_mix_takes_the_target_in_schedule(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ("_order", "_slice", "_before", "_start", "_turn", "_source", "_in")
+    docs = documents(spark, [prose(i, 30) for i in range(20)]).select("doc_id", "source", "text")
+    named = docs.withColumns({c: F.concat(F.lit(c), "doc_id") for c in names})
+    mixed = mixing.mix(named)
+    assert mixed.columns[: len(named.columns)] == named.columns
+    rows = mixed.collect()
+    assert len(rows) == 20 and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in names)
+    plain = {r.doc_id: r.takes for r in mixing.mix(docs).collect()}
+    assert {r.doc_id: r.takes for r in rows} == plain
+
+
 def test_pieces_are_the_tokenizer_s_ids(spark):
     folder = os.environ["TOKENIZER_DIR"]
     texts = [*ODD_TEXTS, prose(1, 900), "a  b\n\n c\t\td \n e", "it's 12,5 a b", "x<|endoftext|>y z", "  wide", " lead trail "]
@@ -134,6 +146,12 @@ def test_lines_are_frequent_by_count_on_large_hosts(spark, monkeypatch, listed_l
         assert all(r.clean_text == texts[i].removeprefix(notice) for i, r in rows.items())
 
 
+def test_file_addresses_for_arrow():
+    assert arrow_uri("s3a://bucket/a/b.bin") == "s3://bucket/a/b.bin"
+    assert arrow_uri("file:/a/b.bin") == arrow_uri("file:///a/b.bin") == "file:///a/b.bin"
+    assert arrow_uri("hdfs://host:8020/a") == "hdfs://host:8020/a"
+
+
 @pytest.mark.parametrize("block_bytes", [2, 6, 4096])
 def test_token_files_are_stitched_across_blocks(spark, scratch, block_bytes):
     rng = np.random.default_rng(1)
