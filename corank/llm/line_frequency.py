@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corank.llm.words import set_aside
 from corank.session import broadcast_if_small
 from corank.sources.tables import read_table
 
@@ -59,8 +60,8 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     lines and are not depleted. Repeated rows count as one document of their host and
     get the same result. Input columns of these names are replaced.
     """
-    made = ("clean_text", "n_words", "n_removed", "depleted", "_own", "_frequent", "_host", "_text", "_copy", "_lines")
-    kept = [c for c in docs.columns if c not in made]
+    docs, given = set_aside(docs.drop("clean_text", "n_words", "n_removed", "depleted"), host, "text")
+    kept = docs.columns
     texts = distinct_texts(docs, host)
     frequent = frequent_lines(texts)
     per_host = frequent.groupBy("_host").agg(F.count(F.lit(1)).alias("lines"))
@@ -96,7 +97,7 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source") -> DataFrame:
         F.when(any_frequent, F.array_join(stays, "\n")).otherwise(F.col("text")).alias("clean_text"),
         F.size(words(F.col("text"))).cast("long").alias("n_words"),
         F.when(any_frequent, F.size(words(F.array_join(removed, " ")))).otherwise(0).cast("long").alias("n_removed"),
-    ).withColumn("depleted", F.col("n_removed") > DEPLETED_SHARE * F.col("n_words"))
+    ).withColumn("depleted", F.col("n_removed") > DEPLETED_SHARE * F.col("n_words")).withColumnsRenamed(given)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     some hash repeats are sorted at all.
     """
     made = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    docs = docs.drop(*made)
+    docs, given = set_aside(docs.drop(*made), "text")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
     split = docs.withColumn("_words", words(F.col("text"))).withColumn("_lines", lines)
@@ -141,7 +142,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-    )
+    ).withColumnsRenamed(given)
 
 
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:

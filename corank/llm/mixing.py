@@ -147,16 +147,19 @@ def training_order(mixed: DataFrame) -> DataFrame:
     """One row per use of a document, range-sorted by training position.
 
     The text of a use is cut after the words taken. Adds ``position`` and drops
-    the columns that ``mix`` added.
+    the columns that ``mix`` added. An input column ``position`` is replaced.
     """
-    used = mixed.withColumn("_take", F.explode("takes"))
-    cut = F.col("_take.words") < F.col("size")
-    start = first_words(F.when(cut, F.col("text")).cast("binary"), "_take.words")
+    mixed = mixed.drop("source_size", "target", "taken", "position")
+    mixed, own = set_aside(mixed, "doc_id", "source", "text", "size", "takes")
+    used = mixed.withColumn("take", F.explode("takes"))
+    cut = F.col("take.words") < F.col("size")
+    start = first_words(F.when(cut, F.col("text")).cast("binary"), "take.words")
     return (
         used.withColumn("text", F.when(cut, start).otherwise(F.col("text")))
-        .withColumn("position", F.col("_take.position"))
-        .drop("_take", "size", "source_size", "target", "taken", "takes")
+        .withColumn("position", F.col("take.position"))
+        .drop("take", "size", "takes")
         .orderBy("position", "doc_id")
+        .withColumnsRenamed(own)
     )
 
 

@@ -126,7 +126,7 @@ def pack(table: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
 
     ``length`` must lie between 1 and ``capacity``. The table is read several
     times, so it should be a materialised one. Equal lengths are interchangeable;
-    an empty table stays empty.
+    an empty table stays empty. Input columns of the added names are replaced.
     """
     full = (
         table.where(F.col("length") == capacity)
@@ -140,14 +140,13 @@ def pack(table: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     ).schema
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop(columns="_group")
         bins = pack_lengths(rows["length"].to_numpy(), capacity)
         rows = rows.assign(sequence_id=(key[0] << 32) + bins).sort_values("sequence_id", kind="stable")
         before = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
         return rows.assign(offset=before)
 
-    dealt = short.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "start"), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(place, schema).unionByName(full)
+    group = F.pmod(F.xxhash64("doc_id", "piece", "start"), F.lit(groups))
+    return short.groupBy(group).applyInPandas(place, schema).unionByName(full)
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> np.ndarray:

@@ -64,6 +64,44 @@ def test_mix_keeps_columns_of_any_name(spark):
     assert len(rows) == 20 and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in names)
     plain = {r.doc_id: r.takes for r in mixing.mix(docs).collect()}
     assert {r.doc_id: r.takes for r in rows} == plain
+    uses = mixing.training_order(mixed.withColumns({"_take": F.col("doc_id"), "take": F.col("doc_id")})).collect()
+    assert len(uses) == sum(map(len, plain.values()))
+    assert all(r["_take"] == r["take"] == r.doc_id and r._order == f"_order{r.doc_id}" for r in uses)
+
+
+def test_line_rules_keep_columns_of_any_name(spark):
+    names = ("_own", "_frequent", "_host", "_text", "_copy", "_lines", "_line", "_words", "_windows", "_placed")
+    notice = "Menu | Home\n"
+    docs = documents(spark, [notice + prose(i, 30) for i in range(30)], ("a",)).select("doc_id", "source", "text")
+    named = docs.withColumns({c: F.concat(F.lit(c), "doc_id") for c in names})
+    for operator in (lf.remove_frequent_lines, lf.text_statistics):
+        found = operator(named)
+        assert found.columns[: len(named.columns)] == named.columns
+        rows = {r.doc_id: r for r in found.collect()}
+        assert len(rows) == 30 and all(r[c] == f"{c}{i}" for i, r in rows.items() for c in names)
+        assert {i: r[len(named.columns) :] for i, r in rows.items()} == {
+            r.doc_id: r[len(docs.columns) :] for r in operator(docs).collect()
+        }
+
+
+def test_pack_keeps_columns_of_any_name(spark):
+    rows = [(i, 0, 0, 3 + i % 8, f"g{i}", -1) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, _group string, offset int")
+    found = packing.pack(table, 10).collect()
+    assert len(found) == 40 and all(r["_group"] == f"g{r.doc_id}" and r.offset >= 0 for r in found)
+
+
+def test_judged_documents_follow_both_rules(spark, scratch):
+    # Made-up pages: a notice that 30 documents of one host share makes up most of some of them.
+    notice = " ".join(f"notice{i}" for i in range(60))
+    texts = [f"{notice}\n{prose(i, 100 if i % 2 else 20)}" for i in range(30)]
+    texts += [prose(90, 49), prose(91, 50), "a b c " * 30, *ODD_TEXTS]
+    documents(spark, texts, ("a",)).write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: r for r in lf.judged_documents(spark, scratch).collect()}
+    assert len(rows) == len(texts)
+    assert all((r.base_failed, r.kept) == (False, i % 2 == 1) for i, r in rows.items() if i < 30)
+    assert [(rows[i].base_failed, rows[i].kept) for i in (30, 31, 32)] == [(True, False), (False, True), (True, False)]
+    assert all(rows[i].base_failed and not rows[i].kept for i in range(33, len(texts)))
 
 
 def test_pieces_are_the_tokenizer_s_ids(spark):
