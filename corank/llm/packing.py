@@ -83,7 +83,7 @@ class ByteEncoder(dict):
 
 
 def pieces(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Token pieces of at most ``length`` ids: doc_id, piece, start, length, ids_crc32.
+    """Token pieces of at most ``length`` ids: doc_id, piece, start, length, ids_crc32, ids.
 
     A document is its ids and then ``END_ID``; a null or empty text is the end
     alone. Repeated rows are documents of their own.
@@ -94,7 +94,7 @@ def pieces(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_LENGTH) -
         encoder = ByteEncoder(tokenizer_dir)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            rows, numbers, starts, lengths, sums = [], [], [], [], []
+            rows, numbers, starts, lengths, sums, parts = [], [], [], [], [], []
             for row, body in enumerate(batch.column("body")):
                 text = body.as_py()
                 ids = (encoder.encode(text.decode("utf-8", "replace")) if text else b"") + end
@@ -105,6 +105,8 @@ def pieces(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_LENGTH) -
                     starts.append(a // 4)
                     lengths.append((b - a) // 4)
                     sums.append(zlib.crc32(ids[a:b]))
+                    parts.append(ids[a:b])
+            ids = pa.array(np.frombuffer(b"".join(parts), "<i4"))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(rows, pa.int64())),
@@ -112,12 +114,13 @@ def pieces(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_LENGTH) -
                     pa.array(starts, pa.int64()),
                     pa.array(lengths, pa.int64()),
                     pa.array(sums, pa.int64()),
+                    pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), ids),
                 ],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
             )
 
     return as_bytes(docs, F.col("doc_id").cast("long").alias("doc_id")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
     )
 
 
@@ -263,6 +266,6 @@ def improve(donor: int, other: int, bins: list[list[int]], free: list[int], size
 def packed_documents(
     spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Every token piece of the documents table with its place in a training sequence."""
+    """Every token piece of the documents table with its place in a training sequence, without its ids."""
     table = pieces(read_table(spark, base_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    return pack(materialize(table))
+    return pack(materialize(table.drop("ids")))

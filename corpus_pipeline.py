@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corank.llm import jaccard_join, mixing, packing, substring_dedup, toxicity
-from corank.session import materialize, scratch_path
+from corank.session import scratch_path, stored
 from corank.sources.tables import read_table
 
 
@@ -48,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token pieces of all documents with their places in training sequences."""
-    return packing.pack(materialize(packing.pieces(docs, os.environ["TOKENIZER_DIR"])))
+    """The token ids of all documents, in pieces with their places in training sequences."""
+    return packing.pack(stored(packing.pieces(docs, os.environ["TOKENIZER_DIR"])))
 
 
 STAGES = [

@@ -244,3 +244,13 @@ def test_pipeline_stages_keep_their_promises(spark, small_dir):
         assert docs.where(F.length("text") != F.col("n_chars")).count() == 0
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert packed.where("piece = 0").count() == docs.count()
+
+
+def test_packed_pieces_hold_their_documents_token_ids(spark):
+    texts = [*ODD_TEXTS, prose(1, 2500), *(prose(i, 40) for i in range(20))]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = defaultdict(list)
+    for r in corpus_pipeline.pack_sequences(spark, documents(spark, texts), "").orderBy("doc_id", "piece").collect():
+        assert len(r.ids) == r.length
+        found[r.doc_id] += r.ids
+    assert found == {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for i, text in enumerate(texts)}
