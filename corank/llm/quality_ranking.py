@@ -9,6 +9,7 @@ documents below it as are labelled bad.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from operator import eq
 from typing import NamedTuple
@@ -18,13 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corank.llm.labels import fold, labelled_sample
+from corank.llm.labels import fold
 from corank.llm.words import as_bytes
+from corank.operators.ordering import number_rows
+from corank.session import stored
 from corank.sources.tables import read_table
 
-# The model is fitted on at most so many labelled documents and so many pairs of them.
-SAMPLE_ROWS = 20_000
-SAMPLE_PAIRS = 200_000
+# Documents whose scores differ by less than a cell are compared together with others.
+CELL = 0.05
+CELLS = 800
+# The fit ends after so many steps at the latest.
+STEPS = 30
 FOLDS = 5
 # The score given to a document that lies exactly on the cut.
 CUT_SCORE = 0.3
@@ -71,50 +76,105 @@ def style(body: bytes | None) -> list[float]:
     ]
 
 
-def fit(features: np.ndarray, good: np.ndarray, pairs: int = SAMPLE_PAIRS, ridge: float = 1e-3) -> Ranker:
-    """Fit the ranker to documents marked good or not.
+def summed(table: DataFrame, ranker: Ranker) -> tuple[np.ndarray, np.ndarray]:
+    """Per cell, the sum of ``e @ e.T`` over its documents, with e a 1 and the standardised features.
 
-    Where one of the two kinds is missing, no pair can be formed: all weights are
-    zero and every document scores 0.5.
+    A cell holds the good or the other documents within a ``CELL`` of score. Returns the
+    sums of both kinds. Tasks add up their documents, so only sums leave them.
     """
-    width = features.shape[1]
-    if good.all() or not good.any():
-        return Ranker(np.zeros(width), np.ones(width), np.zeros(width), np.log(CUT_SCORE / (1 - CUT_SCORE)))
-    mean, scale = features.mean(0), features.std(0) + 1e-6
-    x = (features - mean) / scale
-    rng = np.random.default_rng(0)
-    won = x[rng.choice(np.flatnonzero(good), pairs)]
-    lost = x[rng.choice(np.flatnonzero(~good), pairs)]
-    difference = won - lost
-    weights = np.zeros(width)
-    for _ in range(30):
-        p = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))  # chance of the other order
-        gradient = difference.T @ p / pairs - ridge * weights
-        curvature = (difference * (p * (1 - p))[:, None]).T @ difference / pairs
-        weights = weights + np.linalg.solve(curvature + ridge * np.eye(width), gradient)
-    scores = np.sort(x @ weights)
-    below = np.count_nonzero(~good)
-    return Ranker(mean, scale, weights, float(scores[below - 1 : below + 1].mean()))
-
-
-def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Ranker:
-    """Fit the ranker to ``labels.quality`` (1: good) on at most ``rows`` documents."""
+    size = len(ranker.weights) + 1
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = defaultdict(lambda: np.zeros((size, size)))
+        for batch in batches:
+            x = batch.column("features").flatten().to_numpy().reshape(-1, size - 1)
+            x = np.column_stack([np.ones(len(x)), (x - ranker.mean) / ranker.scale])
+            cells = np.clip(np.round(x[:, 1:] @ ranker.weights / CELL), -CELLS, CELLS).astype(np.int64) * 2
+            cells += batch.column("good").to_numpy(zero_copy_only=False)
+            for cell in np.unique(cells).tolist():
+                inside = x[cells == cell]
+                total[cell] += inside.T @ inside
+        for cell, sums in total.items():
+            columns = [np.full(size * size, cell), np.arange(size * size), sums.ravel()]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["cell", "place", "value"])
+
+    found = (
+        table.mapInArrow(add, "cell long, place long, value double")
+        .groupBy("cell", "place").agg(F.sum("value").alias("value")).orderBy("cell", "place").toArrow()
+    )
+    good = found.column("cell").to_numpy()[:: size * size] % 2 == 1
+    sums = found.column("value").to_numpy().reshape(-1, size, size)
+    return sums[good], sums[~good]
+
+
+def improved(weights: np.ndarray, good: np.ndarray, bad: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """One Newton step for the likelihood of all pairs of a good and another document, given their cells."""
+    n_good, n_bad, x_good, x_bad = good[:, 0, 0], bad[:, 0, 0], good[:, 0, 1:], bad[:, 0, 1:]
+    pairs = n_good.sum() * n_bad.sum()
+    ahead = (x_good @ weights / n_good)[:, None] - x_bad @ weights / n_bad
+    p = 1 / (1 + np.exp(np.clip(ahead, -500, 500)))  # chance of the other order
+    gradient = (p @ n_bad @ x_good - n_good @ p @ x_bad) / pairs - ridge * weights
+    q = p * (1 - p)
+    mixed = x_good.T @ q @ x_bad
+    curvature = np.tensordot(q @ n_bad, good[:, 1:, 1:], 1) + np.tensordot(n_good @ q, bad[:, 1:, 1:], 1) - mixed - mixed.T
+    return weights + np.linalg.solve(curvature / pairs + ridge * np.eye(len(weights)), gradient)
+
+
+def fit(table: DataFrame) -> Ranker:
+    """Fit the ranker to all documents of ``table`` (features, good), which is read several times.
+
+    Every good document is compared with every other one: documents of nearly the same
+    score are compared together, so the work grows with their number alone. Where one of
+    the two kinds is missing, no pair can be formed: all weights are zero and every
+    document scores 0.5.
+    """
+    width = len(style(None))
+    ranker = Ranker(np.zeros(width), np.ones(width), np.zeros(width), float(np.log(CUT_SCORE / (1 - CUT_SCORE))))
+    good, bad = summed(table, ranker)
+    if not len(good) or not len(bad):
+        return ranker
+    total = (good + bad)[0]
+    mean = total[0, 1:] / total[0, 0]
+    spread = np.sqrt(np.maximum(np.diag(total)[1:] / total[0, 0] - mean**2, 0)) + 1e-6
+    # Rounded, so that the order in which tasks are added up does not show.
+    ranker = ranker._replace(mean=mean.round(9), scale=spread.round(9))
+    for _ in range(STEPS):
+        weights = improved(ranker.weights, *summed(table, ranker)).round(6)
+        moved = np.abs(weights - ranker.weights).max()
+        ranker = ranker._replace(weights=weights)
+        if moved < 1e-3 * np.abs(weights).max():
+            break
+
+    def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column("features").flatten().to_numpy().reshape(-1, width)
+            yield pa.RecordBatch.from_arrays([pa.array((x - ranker.mean) / ranker.scale @ ranker.weights)], ["raw"])
+
+    below = int(bad[:, 0, 0].sum())
+    # Numbered first, so that many equal scores can be sorted by several tasks.
+    rated = table.mapInArrow(rate, "raw double").withColumn("row", F.monotonically_increasing_id())
+    ranked = number_rows(rated, [F.col("raw"), F.col("row")])
+    return ranker._replace(cut=ranked.where(F.col("position").isin(below, below + 1)).agg(F.avg("raw")).first()[0])
+
+
+def train(docs: DataFrame, labels: DataFrame) -> Ranker:
+    """Fit the ranker to ``labels.quality`` (1: good) on all labelled documents."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [style(body.as_py()) for body in batch.column("body")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.list_(pa.float64())), batch.column("good")], ["features", "good"]
+                [batch.column("doc_id"), pa.array(found, pa.list_(pa.float64()))], ["doc_id", "features"]
             )
 
-    sample = labelled_sample(docs, labels, "quality", rows)
-    found = as_bytes(sample, (F.col("quality") == 1).alias("good")).mapInArrow(
-        measure, "features array<double>, good boolean"
-    ).toArrow()
-    good = np.array(found.column("good").to_pylist(), bool)
-    features = np.array(found.column("features").to_pylist()).reshape(len(found), len(style(None)))
-    order = np.lexsort((*features.T, good))  # pairs don't depend on the order in which rows arrive
-    return fit(features[order], good[order])
+    known = labels.where(F.col("quality").isNotNull()).select(
+        F.col("doc_id").cast("long").alias("doc_id"), (F.col("quality") == 1).alias("good")
+    )
+    # Texts are measured where they are read; only their features meet the labels.
+    measured = as_bytes(docs, F.col("doc_id").cast("long").alias("doc_id")).mapInArrow(
+        measure, "doc_id long, features array<double>"
+    )
+    return fit(stored(measured.join(known, "doc_id").select("features", "good")))
 
 
 def score(docs: DataFrame, ranker: Ranker) -> DataFrame:

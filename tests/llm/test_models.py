@@ -28,6 +28,26 @@ def test_held_out_quality(spark, medium_dir):
     assert np.mean([r.predicted == r.quality for r in held_out]) > 0.95
 
 
+def test_quality_is_learned_from_all_labelled_documents(spark):
+    rng = np.random.default_rng(3)
+    good = rng.random(21_000) < 0.4
+    features = rng.normal(size=(len(good), len(qr.style(None))))
+    features[:, 2] += 1.5 * good
+    rows = [(x, g) for x, g in zip(features.tolist(), good.tolist())]
+    ranker = qr.fit(spark.createDataFrame(rows, "features array<double>, good boolean"))
+    raw = np.sort((features - features.mean(0)) / features.std(0) @ ranker.weights)
+    below = np.count_nonzero(~good)
+    assert ranker.cut == pytest.approx(raw[below - 1 : below + 1].mean(), abs=1e-4)
+    # At the best weights, the slope of the likelihood over all pairs is that of the penalty.
+    x = (features - features.mean(0)) / features.std(0)
+    won, lost = x[good], x[~good]
+    slope = np.zeros(x.shape[1])
+    for part in np.array_split(won, 50):
+        p = 1 / (1 + np.exp((part @ ranker.weights)[:, None] - lost @ ranker.weights))
+        slope += p.sum(1) @ part - p.sum(0) @ lost
+    assert slope / (len(won) * len(lost)) == pytest.approx(1e-3 * ranker.weights, abs=1e-4)
+
+
 def test_quality_of_odd_texts_and_missing_labels(spark):
     docs = documents(spark, ODD_TEXTS)
     for values in ([], [1] * 8, [None] * 8):
