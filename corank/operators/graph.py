@@ -41,6 +41,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corank.operators.fixed_point import fixed_point
 from corank.session import keep as persisted
 from corank.session import materialize, stored
 
@@ -345,15 +346,6 @@ def iterate_ranks(
     return ranks
 
 
-def max_relative_change(graph: LinkGraph, new: DataFrame, old: DataFrame) -> float:
-    """Largest ``|new - old| / new`` over the vertices; a missing old rank counts as 0."""
-    k = list(graph.keys)
-    joined = new.join(old.withColumnRenamed("rank", "_old"), [*k, "page"], "left")
-    change = F.abs(F.col("rank") - F.coalesce("_old", F.lit(0.0))) / F.col("rank")
-    value = joined.agg(F.max(change).alias("c")).first()["c"]
-    return float(value or 0.0)
-
-
 def base_ranks(graph: LinkGraph) -> DataFrame:
     """Every vertex at its constant term: a start from which the fixed point is close.
 
@@ -365,35 +357,6 @@ def base_ranks(graph: LinkGraph) -> DataFrame:
     return graph.vertices.select(*k, "page", F.col("base").alias("rank"))
 
 
-def extrapolate(graph: LinkGraph, r0: DataFrame, r1: DataFrame, r2: DataFrame, damping: float) -> DataFrame:
-    """Jump ahead along the last change, by the observed rate of convergence.
-
-    With successive changes shrinking by a factor ``lam`` (measured as the
-    ratio of their l1 norms, which the update bounds by ``damping``), the
-    remaining error is about ``lam / (1 - lam)`` times the last change. The
-    estimate never goes below a page's constant term. When no usable rate
-    is seen, the latest state is returned unchanged.
-    """
-    k = list(graph.keys)
-    joined = (
-        r2.join(r1.withColumnRenamed("rank", "_r1"), [*k, "page"])
-        .join(r0.withColumnRenamed("rank", "_r0"), [*k, "page"])
-        .join(graph.vertices.select(*k, "page", "base"), [*k, "page"])
-    )
-    norms = joined.agg(
-        F.sum(F.abs(F.col("rank") - F.col("_r1"))).alias("last"),
-        F.sum(F.abs(F.col("_r1") - F.col("_r0"))).alias("before"),
-    ).first()
-    if not norms["before"]:
-        return r2
-    lam = norms["last"] / norms["before"]
-    if not 0 < lam <= damping:
-        return r2
-    jump = lam / (1 - lam)
-    guess = F.col("rank") + F.lit(jump) * (F.col("rank") - F.col("_r1"))
-    return stored(joined.select(*k, "page", F.greatest(guess, F.col("base")).alias("rank")))
-
-
 def converge_ranks(
     graph: LinkGraph,
     ranks: DataFrame,
@@ -407,24 +370,22 @@ def converge_ranks(
 
     Returns the ranks and the number of steps taken. The update is a
     contraction with factor ``damping``, so it has exactly one fixed point
-    whatever the start. With ``accelerate``, every ``check_every`` steps the
-    state jumps ahead by the observed rate of convergence (``extrapolate``);
-    the test for convergence always uses a plain step, so the result does
-    not depend on the jumps, only the number of steps does. Raises if
+    whatever the start. With ``accelerate``, the state jumps ahead every
+    ``check_every`` steps; the test for convergence always uses a plain step, so
+    the result does not depend on the jumps, only the number of steps does.
+    Pages are numbered for the loop, which then moves no page ids. Raises if
     ``max_iterations`` steps are not enough.
     """
-    change = math.inf
-    steps = 0
-    while steps < max_iterations:
-        ranks = iterate_ranks(graph, ranks, max(1, check_every - 2), damping, checkpoint_every=check_every)
-        r0 = ranks
-        r1 = materialize(rank_step(graph, r0, damping))
-        r2 = materialize(rank_step(graph, r1, damping))
-        steps += max(1, check_every - 2) + 2
-        change = max_relative_change(graph, r2, r1)
-        if change < tolerance:
-            return r2, steps
-        ranks = extrapolate(graph, r0, r1, r2, damping) if accelerate else r2
-    raise RuntimeError(
-        f"ranks did not converge in {steps} steps: the last one changed a rank by {change:.3g} of its value"
+    k = list(graph.keys)
+    names = stored(graph.vertices.select(*k, "page", "base", F.monotonically_increasing_id().alias("id")))
+    edges = graph.light_edges if graph.heavy_edges is None else graph.light_edges.unionByName(graph.heavy_edges)
+    pairs = edges.groupBy(*k, "src", "dst").agg((F.lit(damping) * F.count(F.lit(1)) / F.max("out_degree")).alias("share"))
+    source = names.select(*k, F.col("page").alias("src"), F.col("id").alias("from"))
+    target = names.select(*k, F.col("page").alias("dst"), F.col("id").alias("to"))
+    links = stored(pairs.join(source, [*k, "src"]).join(target, [*k, "dst"]).select(F.col("from").alias("src"), F.col("to").alias("dst"), "share"))
+    start = ranks.join(names, [*k, "page"]).select(F.col("id").alias("page"), F.col("rank").alias("value"))
+    found, steps = fixed_point(
+        names.select(F.col("id").alias("page"), F.col("base").alias("value")), links, stored(start),
+        tolerance=tolerance, steps=check_every, max_steps=max_iterations, accelerate=accelerate,
     )
+    return names.join(found.toDF("id", "rank"), "id").select(*k, "page", "rank"), steps

@@ -190,6 +190,13 @@ def test_result_does_not_depend_on_partitioning(spark):
     assert all(close(a[p], b[p]) for p in a)
 
 
+def test_few_pages_that_change_each_other_settle_in_few_steps(spark):
+    parsed = parse_graph(lines_frame(spark, ["A\tB\tC", "B\tA", "C\tB", *(f"A{i}\tA\tZ{i}" for i in range(9))]))
+    with g.link_graph(parsed.pages, parsed.edges, g.rank_base(12)) as graph:
+        ranks, steps = g.converge_ranks(graph, g.start_ranks(graph, parsed.pages))
+    assert ranks.count() == 21 and steps <= 15
+
+
 def test_converged_ranks_solve_the_linear_system(spark):
     lines = random_graph(9)
     parsed = parse_graph(lines_frame(spark, lines))
