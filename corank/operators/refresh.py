@@ -2,8 +2,8 @@
 
 Multiplied by the number of declared pages N, the fixed point of the rank update does not
 depend on N. A page's scaled rank can therefore only change if a chain of links leads to it
-from a page whose own links changed. Only such pages are visited: each holds the change
-that has not been passed on yet, and passes it on while it is large enough to matter.
+from a page whose own links changed. Only such pages are visited: each holds its own
+change and passes it on along its links until all changes have settled.
 """
 
 from __future__ import annotations
@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corank.operators.fixed_point import fixed_point
 from corank.operators.graph import DAMPING, teleport_share
-from corank.session import keep, materialize, stored
+from corank.session import materialize, stored
 
-# A change is passed on while it exceeds this share of the smallest scaled rank. What is never
-# passed on then changes no rank by more than this share of it.
-TOLERANCE = 1e-7
-# Steps run as one plan between two checkpoints.
-CHECKPOINT_EVERY = 3
+# The search ends when a step changes no rank by more than this share of it.
+TOLERANCE = 1e-8
 
 
 def _link_lists(edges: DataFrame, name: str) -> DataFrame:
@@ -54,26 +52,17 @@ def refreshed_ranks(
         .union(before.join(changed, "src").select("dst", -sent / F.col("old")))
         .union(vertices.join(scaled, "page", "left_anti").select("page", F.lit(base)))
     )
-    visited = stored(first.groupBy("page").agg(F.lit(0.0).alias("change"), F.sum("waiting").alias("waiting")))
-    links = keep(after.join(after.groupBy("src").agg(F.count(F.lit(1)).alias("degree")), "src"))
-    large = F.abs("waiting") > tolerance * base
-    try:
-        while not visited.where(large).isEmpty():
-            for _ in range(CHECKPOINT_EVERY):
-                passed = visited.where(large).join(links, F.col("page") == F.col("src")).select(
-                    F.col("dst").alias("page"), F.lit(0.0).alias("change"),
-                    (F.lit(damping) * F.col("waiting") / F.col("degree")).alias("waiting"),
-                )
-                held = visited.select(
-                    "page",
-                    (F.col("change") + F.when(large, F.col("waiting")).otherwise(0.0)).alias("change"),
-                    F.when(large, 0.0).otherwise(F.col("waiting")).alias("waiting"),
-                )
-                visited = held.union(passed).groupBy("page").agg(F.sum("change").alias("change"), F.sum("waiting").alias("waiting"))
-            visited = stored(visited)
-    finally:
-        links.unpersist()
-    changes = visited.select("page", (F.col("change") + F.col("waiting")).alias("change"))
+    names = stored(vertices.select("page", F.monotonically_increasing_id().alias("id")))
+    degrees = after.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    pairs = after.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times")).join(degrees, "src")
+    links = stored(
+        pairs.join(names.toDF("src", "from"), "src").join(names.toDF("dst", "to"), "dst")
+        .select(F.col("from").alias("src"), F.col("to").alias("dst"), (F.lit(damping) * F.col("times") / F.col("degree")).alias("share"))
+    )
+    waiting = first.groupBy("page").agg(F.sum("waiting").alias("value")).join(names, "page").select(F.col("id").alias("page"), "value")
+    known = stored(scaled.join(names, "page").select(F.col("id").alias("page"), F.col("scaled").alias("value")))
+    found = fixed_point(stored(waiting), links, known=known, least=base, tolerance=tolerance)[0]
+    changes = names.join(found.toDF("id", "change"), "id").select("page", "change")
     total = F.coalesce("scaled", F.lit(0.0)) + F.coalesce("change", F.lit(0.0))
     n_pages = pages.select("page").distinct().count()
     result = vertices.join(scaled, "page", "left").join(changes, "page", "left")
