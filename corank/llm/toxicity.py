@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,14 @@ class Severity(NamedTuple):
             return 1 / (1 + np.exp(np.array(self.thresholds) - np.asarray(score)[:, None]))
 
 
+class FeatureUses(NamedTuple):
+    """Which document uses which feature, both by their position, and how many times."""
+
+    doc: np.ndarray
+    feature: np.ndarray
+    times: np.ndarray
+
+
 class WordWeights(dict):
     """The total weight of a word's features, computed when the word is first met."""
 
@@ -115,25 +124,30 @@ def telling_features(sample: DataFrame, limit: int = FEATURES) -> list[str]:
     return [row.feature for row in rows]
 
 
-def fit(counts: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def fit(
+    uses: FeatureUses, features: int, lengths: np.ndarray, toxic: np.ndarray, steps: int = 400
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds for feature counts of documents marked toxic or not.
 
     The labels say only whether a document is toxic. Its grade is the third of the
-    toxic documents it falls into by the share of telling words.
+    toxic documents it falls into by the share of telling words. The last weight is that
+    of a text's length. Most texts use few features, so only counts above 0 are held.
     """
-    root = np.sqrt(np.maximum(lengths, 1))
-    x = np.column_stack([counts / root[:, None], root / 100])
-    scale = np.sqrt((x**2).mean(0)) + 1e-6
-    x = x / scale
-    density = counts.sum(1) / np.maximum(lengths, 1)
+    n, root = len(lengths), np.sqrt(np.maximum(lengths, 1))
+    doc = np.concatenate([uses.doc, np.arange(n)])
+    feature = np.concatenate([uses.feature, np.full(n, features)])
+    x = np.concatenate([uses.times / root[uses.doc], root / 100])
+    scale = np.sqrt(np.bincount(feature, x**2, features + 1) / n) + 1e-6
+    x = x / scale[feature]
+    density = np.bincount(uses.doc, uses.times, n) / np.maximum(lengths, 1)
     borders = np.quantile(density[toxic], np.arange(1, GRADES) / GRADES)
     grade = np.where(toxic, 1 + np.searchsorted(borders, density, side="right"), 0)
 
     def chance(weights: np.ndarray, bars: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(np.clip(bars - (x @ weights)[:, None], -60, 60)))
+        return 1 / (1 + np.exp(np.clip(bars - np.bincount(doc, x * weights[feature], n)[:, None], -60, 60)))
 
-    weights, first, gaps = np.zeros(x.shape[1]), np.log(1 / max(toxic.mean(), 1e-9) - 1), np.zeros(GRADES - 1)
-    moments = [np.zeros(x.shape[1] + GRADES) for _ in range(2)]
+    weights, first, gaps = np.zeros(features + 1), np.log(1 / max(toxic.mean(), 1e-9) - 1), np.zeros(GRADES - 1)
+    moments = [np.zeros(len(weights) + GRADES) for _ in range(2)]
     for step in range(1, steps + 1):
         widths = np.exp(gaps)
         p = chance(weights, first + np.concatenate([[0], np.cumsum(widths)]))
@@ -147,7 +161,7 @@ def fit(counts: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, steps: int =
         side = (grade[:, None] == np.arange(GRADES)) * 1.0 - (grade[:, None] == np.arange(1, GRADES + 1))
         bars = (p * (1 - p) * side / share[:, None]).mean(0)
         gradient = np.concatenate([
-            x.T @ slope / len(x) - 1e-3 * weights,
+            np.bincount(feature, x * slope[doc], features + 1) / n - 1e-3 * weights,
             [bars.sum()],
             np.cumsum(bars[::-1])[::-1][1:] * widths,
         ])
@@ -170,26 +184,32 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Severi
     features = telling_features(sample)
     if not features:
         return Severity({}, 0.0, [np.inf] * GRADES)
+    places = {feature: place for place, feature in enumerate(features)}
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bodies = [body.as_py() or b"" for body in batch.column("body")]
-            found = [[c[f] for f in features] for c in map(feature_counts, bodies)]
+            found = [{places[f]: n for f, n in feature_counts(b).items() if f in places} for b in bodies]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(found, pa.list_(pa.int32())),
+                    pa.array([list(f) for f in found], pa.list_(pa.int32())),
+                    pa.array([list(f.values()) for f in found], pa.list_(pa.int32())),
                     pa.array([len(b.split()) for b in bodies], pa.int64()),
                     batch.column("toxic"),
                 ],
-                ["counts", "n_words", "toxic"],
+                ["features", "times", "n_words", "toxic"],
             )
 
     found = as_bytes(sample, (F.col("toxic") == 1).alias("toxic")).mapInArrow(
-        count, "counts array<int>, n_words long, toxic boolean"
+        count, "features array<int>, times array<int>, n_words long, toxic boolean"
     ).toArrow()
-    counts = found.column("counts").combine_chunks().flatten().to_numpy().reshape(len(found), -1)
+    used = pc.list_value_length(found.column("features")).to_numpy()
+    uses = FeatureUses(
+        np.repeat(np.arange(len(found)), used),
+        *(found.column(c).combine_chunks().flatten().to_numpy() for c in ("features", "times")),
+    )
     lengths = found.column("n_words").to_numpy()
-    weights, thresholds = fit(counts, lengths, np.array(found.column("toxic").to_pylist(), bool))
+    weights, thresholds = fit(uses, len(features), lengths, np.array(found.column("toxic").to_pylist(), bool))
     return Severity(dict(zip(features, weights[:-1].tolist())), float(weights[-1]), thresholds.tolist())
 
 

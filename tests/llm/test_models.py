@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -79,6 +80,20 @@ def test_severity_grows_with_insults(spark):
     assert model.thresholds == sorted(model.thresholds)
 
 
+def test_fitting_severity_takes_memory_for_used_features_only():
+    rng, n, features = np.random.default_rng(3), 5000, 400
+    doc, feature = np.repeat(np.arange(n), 4), rng.integers(0, features, 4 * n)
+    toxic = np.bincount(doc, feature < 40, n) > 0
+    tracemalloc.start()
+    try:
+        weights, bars = tx.fit(tx.FeatureUses(doc, feature, np.ones(4 * n)), features, np.full(n, 100), toxic, steps=50)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < n * features * 8 / 4
+    assert weights[:40].min() > weights[40:features].max() and sorted(bars) == bars.tolist()
+
+
 def test_severity_without_labels(spark):
     docs = documents(spark, ODD_TEXTS)
     for values in ([], [0] * 8):
