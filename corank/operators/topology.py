@@ -117,24 +117,30 @@ def core_numbers(pages: DataFrame, edges: DataFrame) -> DataFrame:
 
     Every page starts with its number of neighbours and then takes the greatest h for which
     h of its neighbours have at least h, until nothing changes. Neighbours are counted by
-    value, so a hub is never gathered in one place.
+    value, so a hub is never gathered in one place. Pages are numbered for the loop, and
+    their pairs stay where they are: a step moves one number and one value for each pair.
     """
-    near = keep(neighbours(edges))
+    named = stored(neighbours(edges))
+    names = stored(named.groupBy("page").agg(F.count(F.lit(1)).alias("core")).withColumn("id", F.monotonically_increasing_id()))
+    pairs = named.join(names.select("page", "id"), "page").join(names.select(F.col("page").alias("near"), F.col("id").alias("from")), "near")
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = keep(pairs.select("id", "from").repartition(parts, "from"))
     try:
-        cores = stored(near.groupBy("page").agg(F.count(F.lit(1)).alias("core")))
+        cores, before = names.select("id", F.col("core").cast("int").alias("core")), None
         while True:
-            values = near.join(cores.select(F.col("page").alias("near"), F.col("core").alias("value")), "near").join(cores, "page")
-            counts = values.groupBy("page", "core", F.least("value", "core").alias("value")).agg(F.count(F.lit(1)).alias("number"))
-            downwards = Window.partitionBy("page").orderBy(F.desc("value"))
-            reach = counts.withColumn("number", F.sum("number").over(downwards))
-            after = reach.groupBy("page", "core").agg(F.max(F.least("value", "number")).alias("after"))
-            after = stored(after)
-            settled = after.where(F.col("after") != F.col("core")).isEmpty()
-            cores = after.select("page", F.col("after").alias("core"))
-            if settled:
+            # Values never grow, so an equal sum means that none has changed.
+            total = cores.agg(F.sum("core")).first()[0]
+            if total == before:
                 break
+            before = total
+            sent = near.join(cores.select(F.col("id").alias("from"), F.col("core").alias("value")), "from").select("id", "value")
+            counts = sent.repartition(parts, "id").groupBy("id", "value").agg(F.count(F.lit(1)).alias("number"))
+            downwards = Window.partitionBy("id").orderBy(F.desc("value"))
+            reach = counts.withColumn("number", F.sum("number").over(downwards))
+            cores = stored(reach.groupBy("id").agg(F.max(F.least("value", "number")).cast("int").alias("core")))
     finally:
         near.unpersist()
+    cores = names.select("page", "id").join(cores, "id")
     return pages.select("page").join(cores, "page", "left").select("page", F.coalesce("core", F.lit(0)).cast("long").alias("core"))
 
 
