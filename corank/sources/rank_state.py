@@ -23,10 +23,12 @@ def parse_rank_state(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Input columns: ``line_id``, ``line`` and the ``keep`` columns. Rows that
     repeat a ``line_id`` count once.
     """
-    f = fields("line")
-    parsed = distinct_lines(lines.select("line_id", *keep, "line")).select(
-        "line_id", *keep, f.alias("fields")
-    )
+    return _valid_states(distinct_lines(lines.select("line_id", *keep, "line")), keep)
+
+
+def _valid_states(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``parse_rank_state`` for lines whose ``line_id`` never repeats; moves no row."""
+    parsed = lines.select("line_id", *keep, fields("line").alias("fields"))
     rank = jvm_double(F.col("fields")[1])
     return (
         parsed.where(F.size("fields") >= 2)
@@ -57,6 +59,6 @@ def read_rank_state_file(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.text(path)
     if not df.inputFiles():
         raise FileNotFoundError(f"no readable rank-state file at {path}")
-    return parse_rank_state(
+    return _valid_states(
         df.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
     )
