@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from corank.operators import graph as g
 from corank.plans.pagerank import (
     attach_links,
+    by_page,
     continue_ranks,
     fixed_iteration_ranks,
     load_graph,
@@ -56,7 +57,7 @@ def continue_run(spark: SparkSession, state_dir: str, stop_after: int | None = N
         if run.n_pages:
             raise FileNotFoundError(f"no complete rank state in {state_dir}")
         return spark.createDataFrame([], "page string, rank double")
-    state = keep(read_rank_state_file(spark, path).select("page", "rank", "links"))
+    state = keep(by_page(read_rank_state_file(spark, path).select("page", "rank", "links")))
     links = state.select("page", "links")
     try:
         return continue_ranks(
@@ -87,7 +88,7 @@ def begin_run(
     n_pages = pages.count()
     if described_run(spark, state_dir) is None:
         write_run(spark, state_dir, n_pages, g.ITERATIONS, g.DAMPING)
-    links = keep(links.select("page", "links"))
+    links = keep(by_page(links.select("page", "links")))
     try:
         fixed_iteration_ranks(
             pages, edges, stop_after, n_pages=n_pages,

@@ -183,7 +183,7 @@ def run_pagerank_job(
             n_pages = parsed.pages.count()
             write_run(spark, state_dir, n_pages, iterations, damping)
             # The link lists are built once, not again for every state.
-            links = keep(parsed.adjacency().select("page", "links"))
+            links = keep(by_page(parsed.adjacency().select("page", "links")))
             try:
                 ranks = fixed_iteration_ranks(
                     parsed.pages, parsed.edges, iterations, damping, n_pages,
@@ -216,6 +216,11 @@ def write_run(spark: SparkSession, state_dir: str, n_pages: int, iterations: int
     write_table(run.coalesce(1), free_path(spark, run_path(state_dir)))
 
 
+def by_page(table: DataFrame) -> DataFrame:
+    """``table`` dealt out by page. Kept like this, its link lists stay in place whenever ranks are joined to them."""
+    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), "page")
+
+
 def attach_links(ranks: DataFrame, links: DataFrame) -> DataFrame:
     """``page``, ``rank``, ``links``: the ranks with each page's links, empty for link targets."""
     return ranks.join(links, "page", "left").select(
@@ -224,8 +229,11 @@ def attach_links(ranks: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def write_rank_state(state: DataFrame, path: str) -> None:
-    """Write a state ``page, rank, links`` as rank-state lines; fails if ``path`` exists."""
-    write_lines(state.select(rank_state_line().alias("line")), path)
+    """Write a state ``page, rank, links`` as rank-state lines in gzip files; fails if ``path`` exists.
+
+    Every step writes all links again, so plain text would take most of a run's disk.
+    """
+    write_lines(state.select(rank_state_line().alias("line")), path, compression="gzip")
 
 
 def page_ranking_line():

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
+def write_lines(df: DataFrame, path: str, column: str = "line", compression: str = "none") -> None:
     """Write one text line per row of ``df[column]``; fails if ``path`` exists.
 
     The files keep the order of ``df``'s partitions, so an ordered frame
     is written in order (part files are numbered in partition order).
+    Spark reads files of any ``compression`` back as they were.
     """
-    df.select(column).write.mode("errorifexists").text(path)
+    df.select(column).write.mode("errorifexists").text(path, compression=compression)
 
 
 def write_table(df: DataFrame, path: str) -> None:

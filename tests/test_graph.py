@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from corank.operators import graph as g
 from corank.operators.ordering import number_rows, top_k
 from corank.plans.pagerank import (
+    attach_links,
+    by_page,
     continue_ranks,
     fixed_iteration_ranks,
     parse_graph,
@@ -268,3 +271,25 @@ def test_pagerank_job_writes_state_quarantine_and_ranking(spark, scratch):
         state = read_rank_state_file(spark, f"{scratch}/states/step={step}")
         assert state.count() == (4 if step == 0 else 5)
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
+
+
+def test_rank_states_are_small_on_disk_and_read_without_moving_lines(spark, scratch):
+    rows = [(f"page-{i}", 1.0 + i, [f"page-{k}" for k in range(i % 50)]) for i in range(2000)]
+    state = spark.createDataFrame(rows, "page string, rank double, links array<string>")
+    write_rank_state(state.coalesce(1), f"{scratch}/state")
+    back = read_rank_state_file(spark, f"{scratch}/state").select("page", "rank", "links")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    assert "Exchange" not in back._jdf.queryExecution().executedPlan().toString()
+    text = sum(len(page) + sum(map(len, links)) for page, _, links in rows)
+    assert sum(f.stat().st_size for f in Path(scratch, "state").glob("part-*")) < text / 2
+
+
+def test_kept_links_stay_in_place_when_ranks_join_them(spark):
+    links = spark.createDataFrame([(f"p{i}", ["p0"]) for i in range(50)], "page string, links array<string>")
+    kept = by_page(links).persist()
+    ranks = spark.createDataFrame([(f"p{i}", 1.0) for i in range(60)], "page string, rank double")
+    joined = attach_links(ranks.hint("merge"), kept)
+    assert joined.where(F.size("links") == 1).count() == 50 and joined.count() == 60
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+    kept.unpersist()
