@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from corank.functions.text import tokens
+from corank.operators import phrases
 from corank.operators.phrases import distinct_token_lines, frequent_phrases
 from corank.plans import usage
 from corank.sources.corpus import corpus_lines
@@ -58,3 +59,12 @@ def test_phrases_of_the_table(spark, odd_dir):
     expected = {(c, " ".join(p)): (len(p), n) for (c, p), n in everything.items() if set(p) - stop}
     assert {(r.corpus, r.phrase): (r.words, r.occurrences) for r in found} == expected
     assert len(found) == len(expected) > 100
+
+
+def test_only_frequent_words_are_paired(spark):
+    rows = [(i, "u", f"the end of{i} r{i} s{i} t{i}") for i in range(50)]
+    lines = distinct_token_lines(spark.createDataFrame(rows, "line_id long, corpus string, text string")).checkpoint()
+    least = spark.createDataFrame([("u", 2)], "corpus string, least long")
+    pairs = phrases.word_pairs(phrases.named_words(lines, least)).collect()
+    assert [(r.line, r.place) for r in sorted(pairs)] == [(i, 0) for i in range(50)]
+    assert len({r.name for r in pairs}) == 1 and len({r.after for r in pairs}) == 50
