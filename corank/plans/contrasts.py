@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from corank.operators.components import connected_components
 from corank.plans.common_words import DEFAULT_STOPWORD_LIST
 from corank.plans.ingest import corpus_word_counts
-from corank.plans.pagerank import load_graph, pagerank_ranks, parse_graph
-from corank.session import materialize
+from corank.plans.pagerank import linked_pages, pagerank_ranks, parse_graph
+from corank.session import join_values, materialize, stored
 from corank.sources.tables import read_table
 
 # The likelihood ratio that chance reaches once in a thousand times.
@@ -72,9 +72,16 @@ def link_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A component is named by its smallest page id.
     """
-    parsed = load_graph(spark, base_dir)
-    alone = parsed.pages.select(F.col("page").alias("a"), F.col("page").alias("b"))
-    edges = parsed.edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct()
-    found = materialize(connected_components(edges.unionByName(alone)))
+    names, links = linked_pages(spark, base_dir)
+    alone = names.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    found = stored(connected_components(links.toDF("a", "b").unionByName(alone)))
+    return named_components(names, found.toDF("id", "component"))
+
+
+def named_components(names: DataFrame, found: DataFrame) -> DataFrame:
+    """``page``, ``component``, ``component_pages`` and further columns of ``found``, which has ids for pages and components."""
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_pages"))
-    return found.join(sizes, "component").select(F.col("node").alias("page"), "component", "component_pages")
+    sizes = stored(sizes.join(names.toDF("name", "component"), "component"))
+    named = join_values(found, sizes, "component", "component_pages").join(names, "id")
+    others = [c for c in found.columns if c not in ("id", "component")]
+    return named.select("page", F.col("name").alias("component"), "component_pages", *others)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from corank.functions.numbers import double_text
 from corank.operators import graph as g
 from corank.operators.ordering import number_rows, top_k
-from corank.session import keep, materialize
+from corank.session import keep, materialize, stored
 from corank.sources.adjacency import (
     adjacency_table,
     classify_adjacency_lines,
@@ -81,6 +81,29 @@ def load_graph(spark: SparkSession, base_dir: str) -> ParsedGraph:
     return parse_graph(read_table(spark, base_dir, "adjacency_lines"))
 
 
+def page_ids(decls: DataFrame) -> DataFrame:
+    """``page``, ``id`` of all pages, declared or only linked to. Ids are in the order of the pages.
+
+    What goes over the links many times moves these numbers instead of page names.
+    """
+    pages = stored(decls.select("page").union(decls.select(F.explode("links"))).distinct())
+    return stored(pages.orderBy("page").withColumn("id", F.monotonically_increasing_id()))
+
+
+def links_by_id(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """``edges`` with the ids of their pages as ``src`` and ``dst``."""
+    others = [c for c in edges.columns if c not in ("src", "dst")]
+    named = edges.join(names.toDF("src", "from"), "src").join(names.toDF("dst", "to"), "dst")
+    return stored(named.select(F.col("from").alias("src"), F.col("to").alias("dst"), *others))
+
+
+def linked_pages(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``page``, ``id`` of all pages, and the distinct links ``src``, ``dst`` between their ids."""
+    decls = stored(load_graph(spark, base_dir).decls.select("page", "links"))
+    names = page_ids(decls)
+    return names, links_by_id(decls.select(F.col("page").alias("src"), F.explode("links").alias("dst")).distinct(), names)
+
+
 def rank_order() -> list:
     """The page ranking order: rank descending, then page by code point."""
     return [F.col("rank").desc(), F.col("page").asc()]

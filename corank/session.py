@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 # A scan with this many partitions is large enough to be left as it is on any cluster.
 MAX_SPREAD = 64
+# Keys with this many rows or more are joined without bringing their rows together.
+CROWDED_KEY = 1_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -97,3 +99,14 @@ def broadcast_if_small(df: DataFrame, rows: int, limit: int = MAX_BROADCAST_ROWS
     frame is returned unchanged and Spark plans a shuffled join.
     """
     return F.broadcast(df) if rows <= limit else df
+
+
+def join_values(rows: DataFrame, values: DataFrame, key: str, number: str) -> DataFrame:
+    """``rows`` joined to ``values``, one row per ``key``, whose column ``number`` says how many of ``rows`` have that key.
+
+    A shuffled join would bring all rows of a key into one task. Crowded keys are few, as each
+    takes its share of the rows, so their values are broadcast. ``values`` is read several times.
+    """
+    crowded = F.broadcast(values.where(F.col(number) >= CROWDED_KEY))
+    rest = rows.join(crowded.select(key), key, "left_anti").join(values.where(F.col(number) < CROWDED_KEY), key)
+    return rows.join(crowded, key).unionByName(rest)

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from corank import session
 from corank.functions.numbers import jvm_double, strict_long
 from corank.operators import graph as g
 from corank.operators.components import connected_components
@@ -191,3 +192,14 @@ def test_components_of_chains_stars_and_lone_pages(spark, scratch):
     expected = {f"p{i:03d}": ("p000", 29) for i in range(29)} | {p: ("a", 4) for p in ("hub", "a", "b", "c")}
     assert rows == expected | {"lone": ("lone", 1), "quiet": ("quiet", 1)}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_components_with_crowded_centres(spark, monkeypatch):
+    monkeypatch.setattr(session, "CROWDED_KEY", 5)
+    edges = [(100, i) for i in range(10, 30)] + [(i, i + 1) for i in range(40, 60)] + [(29, 1), (60, 200), (300, 300)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {1: 1, 100: 1} | {i: 1 for i in range(10, 30)} | {i: 40 for i in range(40, 61)} | {200: 40, 300: 300}
+    rows = spark.createDataFrame([(k, i) for k, n in ((1, 7), (2, 2)) for i in range(n)], "k int, i int")
+    values = spark.createDataFrame([(1, 7, "x"), (2, 2, "y")], "k int, number long, v string")
+    joined = session.join_values(rows, values, "k", "number").collect()
+    assert sorted((r.k, r.i, r.v) for r in joined) == [*((1, i, "x") for i in range(7)), (2, 0, "y"), (2, 1, "y")]
