@@ -42,6 +42,11 @@ def reached(links: DataFrame, start: DataFrame) -> DataFrame:
     return materialize(found)
 
 
+def by_source(links: DataFrame) -> DataFrame:
+    """Keep ``links`` (src, dst) dealt out by their source, so that the steps of a search leave them in place."""
+    return keep(links.select("src", "dst").repartition(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src"))
+
+
 def _reversed(links: DataFrame) -> DataFrame:
     return links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
 
@@ -79,25 +84,24 @@ def _smallest_sources(links: DataFrame) -> DataFrame:
     return colours.select("page", "colour")
 
 
-def strong_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
+def _well_linked(links: DataFrame) -> DataFrame:
+    """The page with many links both ways, which most likely lies in the largest component."""
+    ends = links.select(F.col("src").alias("page"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        links.select("dst", F.lit(0), F.lit(1))
+    )
+    degrees = ends.groupBy("page").agg(F.sum("out").alias("out"), F.sum("into").alias("into"))
+    return stored(degrees.orderBy(F.desc(F.least("out", "into")), "page").limit(1).select("page"))
+
+
+def _strong_components(pages: DataFrame, links: DataFrame, large: DataFrame) -> DataFrame:
     """page, component: the smallest page among those that the page reaches and that reach it.
 
-    Most crawls have one large component; it is found first, from a page with many links
-    both ways. Pages that lie on no cycle are trimmed off. What is left is divided by the
-    smallest page that reaches each page: those that reach it too are its component.
+    ``large`` (page) is a component found before. Pages that lie on no cycle are trimmed
+    off. What is left is divided by the smallest page that reaches each page: those that
+    reach it too are its component.
     """
-    links = keep(plain_links(edges))
-    try:
-        ends = links.select(F.col("src").alias("page"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
-            links.select("dst", F.lit(0), F.lit(1))
-        )
-        degrees = ends.groupBy("page").agg(F.sum("out").alias("out"), F.sum("into").alias("into"))
-        middle = degrees.orderBy(F.desc(F.least("out", "into")), "page").limit(1)
-        large = reached(links, middle).join(reached(_reversed(links), middle), "page", "left_semi")
-        found = materialize(large.select("page", F.lit(large.agg(F.min("page")).first()[0]).cast("string").alias("component")))
-        rest = materialize(_without(links, found))
-    finally:
-        links.unpersist()
+    found = stored(large.crossJoin(F.broadcast(large.agg(F.min("page").alias("component")))))
+    rest = stored(_without(links, found))
     while True:
         rest = _trimmed(rest)
         if rest.isEmpty():
@@ -106,12 +110,38 @@ def strong_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
         source, target = colours.toDF("src", "from"), colours.toDF("dst", "to")
         inner = rest.join(source, "src").join(target, "dst").where(F.col("from") == F.col("to"))
         back = reached(_reversed(inner), colours.where(F.col("page") == F.col("colour")))
-        new = materialize(colours.join(back, "page", "left_semi").select("page", F.col("colour").alias("component")))
+        new = stored(colours.join(back, "page", "left_semi").select("page", F.col("colour").alias("component")))
         found = found.union(new)
-        rest = materialize(_without(rest, new))
+        rest = stored(_without(rest, new))
     return pages.select("page").join(found, "page", "left").select("page", F.coalesce("component", "page").alias("component"))
 
 
+def bow_tie(pages: DataFrame, edges: DataFrame) -> DataFrame:
+    """page, component, region: 'core' for the largest strong component, 'in' for what reaches it, 'out' for what it reaches.
+
+    Most crawls have one large component; it is found first, from a page with many links
+    both ways. What that page reaches and what reaches it are then also the sides of the core.
+    """
+    ahead = by_source(plain_links(edges))
+    back = by_source(_reversed(ahead))
+    try:
+        start = _well_linked(ahead)
+        after, before = reached(ahead, start), reached(back, start)
+        found = stored(_strong_components(pages, ahead, stored(after.join(before, "page", "left_semi"))))
+        sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("number"))
+        largest = stored(sizes.orderBy(F.desc("number"), "component").limit(1).select("component"))
+        core = found.join(F.broadcast(largest), "component", "left_semi").select("page")
+        if core.join(start, "page", "left_semi").isEmpty():
+            after, before = reached(ahead, core), reached(back, core)
+        sides = after.select("page", F.lit(1).alias("side")).union(before.select("page", F.lit(2)))
+        sides = sides.groupBy("page").agg(F.sum("side").alias("side"))
+        region = F.when(F.col("side") == 3, "core").when(F.col("side") == 2, "in").when(F.col("side") == 1, "out").otherwise("other")
+        return stored(found.join(sides, "page", "left").select("page", "component", region.alias("region")))
+    finally:
+        ahead.unpersist()
+        back.unpersist()
+
+
 def core_numbers(pages: DataFrame, edges: DataFrame) -> DataFrame:
     """page, core: the greatest k for which the page belongs to a set whose pages all have k neighbours in it.
 

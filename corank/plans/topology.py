@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from corank.operators import graph as g
 from corank.operators import topology
 from corank.operators.refresh import refreshed_ranks
-from corank.plans.contrasts import DEFAULT_EARLIER
-from corank.plans.pagerank import load_graph, parse_graph
+from corank.plans.contrasts import DEFAULT_EARLIER, named_components
+from corank.plans.pagerank import linked_pages, load_graph, parse_graph
 from corank.session import materialize, scratch_path
 from corank.sources.tables import read_table
 
@@ -29,20 +29,9 @@ def crawl_bow_tie(spark: SparkSession, base_dir: str) -> DataFrame:
     The core is the largest set of pages that all reach each other. Pages of region ``in``
     feed it, those of region ``out`` are fed by it.
     """
-    pages, edges = _graph(spark, base_dir)
-    found = materialize(topology.strong_components(pages, edges))
-    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_pages"))
-    core = found.join(sizes.orderBy(F.desc("component_pages"), "component").limit(1), "component", "left_semi").select("page")
-    core = materialize(core)
-    links = topology.plain_links(edges)
-    backwards = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    sides = (
-        topology.reached(links, core).select("page", F.lit(1).alias("side"))
-        .union(topology.reached(backwards, core).select("page", F.lit(2)))
-        .groupBy("page").agg(F.sum("side").alias("side"))
-    )
-    region = F.when(F.col("side") == 3, "core").when(F.col("side") == 2, "in").when(F.col("side") == 1, "out").otherwise("other")
-    return found.join(sizes, "component").join(sides, "page", "left").select("page", "component", "component_pages", region.alias("region"))
+    names, links = linked_pages(spark, base_dir)
+    found = topology.bow_tie(names.select(F.col("id").alias("page")), links)
+    return named_components(names, found.withColumnRenamed("page", "id"))
 
 
 def dense_link_cores(spark: SparkSession, base_dir: str) -> DataFrame:

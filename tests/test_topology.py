@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from corank.operators import topology as operators
 from corank.operators.refresh import refreshed_ranks
 from corank.plans import pagerank, topology
 from tests.test_input_changes import write_lines_table
@@ -65,6 +66,19 @@ def test_bow_tie(spark, crawl):
     assert found == {p: (component[p], size[component[p]], region(p)) for p in pages}
 
 
+@pytest.mark.parametrize("lines, searches", [
+    (["a\tb", "b\ta\tc", "d\ta"], 2),
+    (["m\tx1\tx2\tx3", "y1\tm", "y2\tm", "y3\tm\ta", "a\tb", "b\ta\tc", "d\ta"], 5),
+])
+def test_sides_of_the_core_are_searched_once(spark, scratch, monkeypatch, lines, searches):
+    write_lines_table(spark, scratch, lines)
+    calls, reached = [], operators.reached
+    monkeypatch.setattr(operators, "reached", lambda *args: calls.append(args) or reached(*args))
+    region = {r.page: r.region for r in topology.crawl_bow_tie(spark, scratch).collect()}
+    assert {p: region[p] for p in "abcd"} == {"a": "core", "b": "core", "c": "out", "d": "in"}
+    assert {region[p] for p in region if p[0] in "mx"} <= {"other"} and len(calls) == searches
+
+
 def near(pages, links):
     return {p: {q for q in pages if q != p and (q in links.get(p, ()) or p in links.get(q, ()))} for p in pages}
 
