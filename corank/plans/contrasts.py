@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from corank.operators.components import connected_components
 from corank.plans.common_words import DEFAULT_STOPWORD_LIST
 from corank.plans.ingest import corpus_word_counts
-from corank.plans.pagerank import linked_pages, pagerank_ranks, parse_graph
+from corank.plans.pagerank import fixed_iteration_ranks, linked_pages, links_by_id, page_ids, parse_graph
 from corank.session import join_values, materialize, stored
 from corank.sources.tables import read_table
 
@@ -58,12 +58,16 @@ def distinctive_words(
 def page_rank_changes(spark: SparkSession, base_dir: str, earlier: dt.datetime = DEFAULT_EARLIER) -> DataFrame:
     """``page``, ``rank_before``, ``rank_after``, ``growth`` since the crawl's state at ``earlier``."""
     lines = read_table(spark, base_dir, "adjacency_lines")
-    before = pagerank_ranks(parse_graph(lines.where(F.col("fetched_at") < F.lit(earlier))))
-    after = pagerank_ranks(parse_graph(lines))
-    joined = after.withColumnRenamed("rank", "rank_after").join(
-        before.withColumnRenamed("rank", "rank_before"), "page", "left"
-    )
+    known = lines.where(F.col("fetched_at") < F.lit(earlier)).select("line_id", F.lit(True).alias("known")).distinct()
+    decls = parse_graph(lines).decls.join(known, "line_id", "left")
+    decls = stored(decls.select("page", "links", F.coalesce("known", F.lit(False)).alias("known")))
+    names = page_ids(decls)
+    declared = stored(decls.groupBy("page").agg(F.max("known").alias("known")).join(names, "page").select(F.col("id").alias("page"), "known"))
+    links = links_by_id(decls.select(F.col("page").alias("src"), F.explode("links").alias("dst"), "known"), names)
+    after = fixed_iteration_ranks(declared, links).select(F.col("page").cast("long").alias("id"), F.col("rank").alias("rank_after"))
+    before = fixed_iteration_ranks(declared.where("known"), links.where("known")).select(F.col("page").cast("long").alias("id"), F.col("rank").alias("rank_before"))
     growth = F.col("rank_after") / F.col("rank_before")
+    joined = names.join(after, "id").join(before, "id", "left")
     return joined.select("page", "rank_before", "rank_after", growth.alias("growth"))
 
 
