@@ -13,6 +13,8 @@ from corank.session import keep, materialize, stored
 
 # Steps of a search between two checkpoints of all pages found so far.
 MERGE_EVERY = 8
+# Steps between two writes of all sketches. Each step uses the state before it twice, so plans double until then.
+CUT_EVERY = 4
 # Sketches of 2 ** SKETCH_BITS bytes count distinct pages with a standard error of 2.3 %.
 SKETCH_BITS = 11
 
@@ -201,30 +203,35 @@ def closeness(pages: DataFrame, edges: DataFrame, bits: int = SKETCH_BITS) -> Da
 
     Every page holds a sketch of the pages that reach it within so many links, and passes
     it on along its links. The number of pages at each distance is the growth of the count.
-    Only sketches that changed are passed on.
+    Only sketches that changed are passed on; links and pages stay where they are, so a step
+    moves little once most counts are complete.
     """
-    links = keep(plain_links(edges))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = by_source(plain_links(edges))
+    sketches = pages.select("page").repartition(parts, "page").groupBy("page").agg(F.hll_sketch_agg("page", F.lit(bits)).alias("sketch"))
+    state = keep(sketches.select("page", "sketch", F.lit(1).cast("long").alias("reach"), F.lit(0.0).alias("closeness"), F.lit(True).alias("new")))
+    distance = 0
     try:
-        state = stored(
-            pages.select("page").groupBy("page").agg(F.hll_sketch_agg("page", F.lit(bits)).alias("sketch"))
-            .select("page", "sketch", F.lit(1).cast("long").alias("reach"), F.lit(0.0).alias("closeness"), F.lit(True).alias("new"))
-        )
-        distance = 0
-        while not state.where("new").isEmpty():
+        waiting = state.where("new").count()
+        while waiting:
             distance += 1
             sent = state.where("new").join(links, F.col("page") == F.col("src")).groupBy(F.col("dst").alias("page")).agg(
                 F.hll_union_agg("sketch").alias("sent")
             )
             merged = F.when(F.col("sent").isNull(), F.col("sketch")).otherwise(F.hll_union("sketch", F.coalesce("sent", "sketch")))
-            state = state.join(sent, "page", "left").select("page", "reach", "closeness", merged.alias("sketch"))
-            state = state.withColumn("now", F.greatest("reach", F.hll_sketch_estimate("sketch")))
+            after = state.join(sent, "page", "left").select("page", "reach", "closeness", merged.alias("sketch"))
+            after = after.withColumn("now", F.greatest("reach", F.hll_sketch_estimate("sketch")))
             grown = F.col("now") - F.col("reach")
-            state = stored(
-                state.select(
-                    "page", "sketch", F.col("now").alias("reach"),
-                    (F.col("closeness") + grown / F.lit(float(distance))).alias("closeness"), (grown > 0).alias("new"),
-                )
+            after = after.select(
+                "page", "sketch", F.col("now").alias("reach"),
+                (F.col("closeness") + grown / F.lit(float(distance))).alias("closeness"), (grown > 0).alias("new"),
             )
+            after = keep(after) if distance % CUT_EVERY else stored(after)
+            # The count also fills the cache, before the last state is let go.
+            waiting = after.where("new").count()
+            state.unpersist()
+            state = after
+        return stored(state.select("page", "closeness"))
     finally:
+        state.unpersist()
         links.unpersist()
-    return state.select("page", "closeness")

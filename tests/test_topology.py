@@ -115,6 +115,16 @@ def test_closeness(spark, crawl):
     assert [p for p in pages if found[p] == 0] == [p for p in pages if exact[p] == 0]
 
 
+def test_closeness_seldom_writes_all_sketches(spark, monkeypatch):
+    writes, stored = [], operators.stored
+    monkeypatch.setattr(operators, "stored", lambda df: writes.append(df) or stored(df))
+    edges = spark.createDataFrame([(f"x{i:02}", f"x{i + 1:02}") for i in range(12)], "src string, dst string")
+    pages = edges.select(edges.src.alias("page")).union(edges.select("dst"))
+    found = {r.page: r.closeness for r in operators.closeness(pages, edges).collect()}
+    assert found == {f"x{i:02}": pytest.approx(sum(1 / d for d in range(1, i + 1)), rel=0.01) for i in range(13)}
+    assert len(writes) <= 12 // 4 + 1
+
+
 @pytest.mark.parametrize("earlier", [dt.datetime(2026, 2, 20), dt.datetime(2026, 1, 1)])
 def test_refreshed_ranks_equal_converged_ranks(spark, crawl, earlier):
     folder, pages, _ = crawl
