@@ -16,7 +16,6 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -138,18 +137,26 @@ def pack(table: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     )
     short = table.where(F.col("length") < capacity)
     groups = max(1, -(-short.count() // GROUP_PIECES))
+    short = short.drop("sequence_id", "offset")
     schema = short.withColumns(
         {"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}
     ).schema
 
-    def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        bins = pack_lengths(rows["length"].to_numpy(), capacity)
-        rows = rows.assign(sequence_id=(key[0] << 32) + bins).sort_values("sequence_id", kind="stable")
-        before = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
-        return rows.assign(offset=before)
+    def place(key: tuple, rows: pa.Table) -> pa.Table:
+        # Rows can hold their tokens, so they stay in Arrow's buffers and never become objects.
+        lengths = rows.column("length").to_numpy()
+        bins = pack_lengths(lengths, capacity)
+        order = np.argsort(bins, kind="stable")
+        bins, lengths = bins[order], lengths[order]
+        before = np.cumsum(lengths) - lengths
+        offsets = before - before[np.searchsorted(bins, bins)]
+        placed = rows.take(pa.array(order))
+        return placed.append_column("sequence_id", pa.array((key[0].as_py() << 32) + bins)).append_column(
+            "offset", pa.array(offsets, pa.int64())
+        )
 
     group = F.pmod(F.xxhash64("doc_id", "piece", "start"), F.lit(groups))
-    return short.groupBy(group).applyInPandas(place, schema).unionByName(full)
+    return short.groupBy(group).applyInArrow(place, schema).unionByName(full)
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> np.ndarray:

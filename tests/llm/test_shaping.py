@@ -136,6 +136,15 @@ def test_packed_sequences_have_no_gaps(spark):
     assert packing.pack(table.limit(0).checkpoint(), 256).count() == 0
 
 
+def test_packing_keeps_tokens_in_arrow(spark, capsys):
+    rows = [(i, 0, 0, 1 + i % 9, list(range(i % 9 + 1))) for i in range(50)]
+    table = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids array<int>").checkpoint()
+    packed = packing.pack(table, 10)
+    packed.explain()
+    assert "FlatMapGroupsInPandas" not in capsys.readouterr().out
+    assert sorted((r.doc_id, r.ids) for r in packed.collect()) == [(r[0], r[4]) for r in rows]
+
+
 def test_search_empties_bins_that_best_fit_leaves():
     # By best fit alone these take three bins of 100; two are enough.
     sizes = np.array([49, 40, 40, 26, 25, 19])
